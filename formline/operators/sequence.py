@@ -58,6 +58,7 @@ class PriorSpec:
     history_col: str | None = None
     season_col: str | None = None
     count_col: str | None = None
+    index_col: str | None = None
 
 
 def max_rows_per_key(df: DataFrame, key: str) -> int:
@@ -112,6 +113,8 @@ def _window_features(df: DataFrame, spec: PriorSpec) -> DataFrame:
         cols[spec.season_col] = F.avg(v).over(ws.rowsBetween(Window.unboundedPreceding, -1))
     if spec.count_col:
         cols[spec.count_col] = F.count(F.lit(1)).over(Window.partitionBy(spec.entity))
+    if spec.index_col:
+        cols[spec.index_col] = F.row_number().over(w) - 1
     return df.withColumns(cols)
 
 
@@ -171,6 +174,7 @@ def _chunked_features(df: DataFrame, spec: PriorSpec, chunks: int | None) -> Dat
         "_chunk",
         F.coalesce(F.sum("_vs").over(before), F.lit(0.0)).alias("_cvs"),
         F.coalesce(F.sum("_vc").over(before), F.lit(0)).alias("_cvc"),
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_crows"),
         F.sum("_rows").over(Window.partitionBy(ent)).alias("_total"),
         F.flatten(
             F.coalesce(
@@ -226,4 +230,6 @@ def _chunked_features(df: DataFrame, spec: PriorSpec, chunks: int | None) -> Dat
         )
     if spec.count_col:
         out[spec.count_col] = F.col("_total")
+    if spec.index_col:
+        out[spec.index_col] = F.col("_i") + F.col("_crows")
     return joined.withColumns(out).select(*df.columns, *out.keys())

@@ -21,6 +21,7 @@ SPEC = PriorSpec(
     history_col="hist",
     season_col="savg",
     count_col="cnt",
+    index_col="idx",
 )
 
 
@@ -41,7 +42,7 @@ def _rows(seed: int):
 
 def _result(df, strategy, chunks=None):
     out = add_prior_features(df, SPEC, strategy=strategy, chunks=chunks)
-    cols = ["p", "g", "rest", "last", "r3", "r10", "hist", "savg", "cnt"]
+    cols = ["p", "g", "rest", "last", "r3", "r10", "hist", "savg", "cnt", "idx"]
     return sorted(
         tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in out.select(*cols).collect()
     )
