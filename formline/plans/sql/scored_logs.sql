@@ -1,9 +1,5 @@
 -- Landed logs scored under standard_default, with calendar season and home flag.
-SELECT l.*,
-    l.pts * coalesce(r.weights['PTS'], 0) + l.reb * coalesce(r.weights['REB'], 0)
-    + l.ast * coalesce(r.weights['AST'], 0) + l.stl * coalesce(r.weights['STL'], 0)
-    + l.blk * coalesce(r.weights['BLK'], 0) + l.tov * coalesce(r.weights['TOV'], 0)
-    + CASE WHEN map_contains(r.weights, 'FG3M') THEN l.fg3m * r.weights['FG3M'] ELSE 0 END AS fantasy_pts,
+SELECT l.*, {score_expr} AS fantasy_pts,
     year(l.game_date) AS season,
     CASE WHEN coalesce(contains(l.matchup, ' vs. '), false) THEN 1 ELSE 0 END AS is_home
 FROM ({landed_logs}) l, (SELECT weights FROM rulebooks WHERE name = 'standard_default') r
