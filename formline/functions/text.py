@@ -8,12 +8,18 @@ positions of character ``c`` in ``a`` and ``V`` starting as ``len(a)``
 one-bits, each character ``c`` of ``b`` applies ``U = V & M[c]`` and
 ``V = ((V + U) | (V - U))`` cut to ``len(a)`` bits; then
 ``LCS = len(a) - popcount(V)``. A ``BIGINT`` holds keys of up to 62 code
-points; pairs where both keys are longer use a pandas UDF running the classic
-dynamic programme.
+points; pairs where both keys are longer use the classic dynamic programme.
+
+Two forms are provided: :func:`lcs_bitparallel`, a JVM expression for a few
+pairs per row, and :func:`lcs_vectorized`, a pandas UDF running the same
+recurrence with numpy across a whole Arrow batch of pairs at once, which the
+similarity join uses because Spark evaluates lambda functions without code
+generation.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -93,6 +99,67 @@ def lcs_long(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([_lcs_dp(x or "", y or "") for x, y in zip(a, b)], dtype="int32")
 
 
+_CHUNK = 2048
+
+
+def _codes(strings: list[str], width: int, pad: int) -> np.ndarray:
+    out = np.full((len(strings), max(width, 1)), pad, dtype=np.int32)
+    for i, s in enumerate(strings):
+        if s:
+            cps = np.frombuffer(s.encode("utf-32-le"), dtype=np.uint32).astype(np.int32)
+            out[i, : len(cps)] = cps
+    return out
+
+
+def _lcs_chunk(a: list[str], b: list[str]) -> np.ndarray:
+    """Bit-parallel LCS of aligned pairs, vectorised across pairs; ``a`` is the mask side."""
+    la = np.array([len(x) for x in a], dtype=np.int64)
+    lb = np.array([len(x) for x in b], dtype=np.int64)
+    wa, wb = int(la.max(initial=0)), int(lb.max(initial=0))
+    if wa == 0 or wb == 0:
+        return np.zeros(len(a), dtype=np.int32)
+    ca = _codes(a, wa, -1)
+    cb = _codes(b, wb, -2)
+    bits = np.left_shift(np.uint64(1), np.arange(wa, dtype=np.uint64))
+    # masks[p, j]: positions in a[p] holding the character b[p][j]
+    masks = ((ca[:, :, None] == cb[:, None, :]) * bits[None, :, None]).sum(axis=1, dtype=np.uint64)
+    full = np.left_shift(np.uint64(1), la.astype(np.uint64)) - np.uint64(1)
+    v = full.copy()
+    for j in range(wb):
+        u = v & masks[:, j]
+        step = ((v + u) | (v - u)) & full
+        v = np.where(j < lb, step, v)
+    return (la - np.bitwise_count(v)).astype(np.int32)
+
+
+def lcs_lengths(a: list[str], b: list[str]) -> np.ndarray:
+    """LCS lengths of aligned string pairs (code points)."""
+    out = np.zeros(len(a), dtype=np.int32)
+    short_idx, long_idx = [], []
+    for i, (x, y) in enumerate(zip(a, b)):
+        x, y = x or "", y or ""
+        (short_idx if min(len(x), len(y)) <= MAX_MASK_LEN else long_idx).append(i)
+    for start in range(0, len(short_idx), _CHUNK):
+        idx = short_idx[start : start + _CHUNK]
+        xs, ys = [], []
+        for i in idx:
+            x, y = a[i] or "", b[i] or ""
+            if len(x) > len(y):
+                x, y = y, x
+            xs.append(x)
+            ys.append(y)
+        out[idx] = _lcs_chunk(xs, ys)
+    for i in long_idx:
+        out[i] = _lcs_dp(a[i] or "", b[i] or "")
+    return out
+
+
+@F.pandas_udf(T.IntegerType())
+def lcs_vectorized(a: pd.Series, b: pd.Series) -> pd.Series:
+    """LCS length of each pair, bit-parallel and vectorised over an Arrow batch."""
+    return pd.Series(lcs_lengths(a.tolist(), b.tolist()), dtype="int32")
+
+
 def similarity_ratio(lcs: str | Column, len_a: str | Column, len_b: str | Column) -> Column:
     """``200 * LCS / (len_a + len_b)``; 0 when both keys are empty."""
     total = _col(len_a) + _col(len_b)
