@@ -8,6 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from formline.session import checkpointed
+
 SPLIT_ORDER = ("game_date", "player_id", "game_id")
 
 
@@ -21,6 +23,7 @@ def chronological_split(
     order: Sequence[str] = SPLIT_ORDER,
     train: float = 0.8,
     part_col: str = "part",
+    materialize: bool = True,
 ) -> DataFrame:
     """Label the first ``floor(train * n)`` rows by ``order`` 'train' and the rest 'test'.
 
@@ -30,8 +33,14 @@ def chronological_split(
     per-player counts on that date find the player, and that player's games
     on that date find the game. Rows are then labelled by comparing their
     key with the boundary key, a plain filter expression.
+
+    Locating the boundary takes a few small jobs over ``df``; with
+    ``materialize`` the input is checkpointed first so they read stored rows
+    instead of recomputing its plan.
     """
     order = list(order)
+    if materialize:
+        df = checkpointed(df)
     n = df.count()
     cut = split_point(n, train)
     if cut >= n:

@@ -1,0 +1,4 @@
+-- Every delivered row as stored, date kept as text.
+SELECT season_id, player_id, player_name, team_abbreviation, game_id, game_date, matchup, wl, pts, reb, ast,
+    stl, blk, tov, fg3m, scraped_at
+FROM game_logs

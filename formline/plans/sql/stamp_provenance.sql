@@ -1,0 +1,2 @@
+-- Each league row stamped with the batch season and fetch time.
+SELECT rk, player, gp, pts, 2026 AS batch_season, TIMESTAMP '2026-11-01 08:00:00' AS batch_at FROM league_stats

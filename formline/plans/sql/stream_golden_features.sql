@@ -1,0 +1,4 @@
+-- The streamed golden table equals the golden table over all delivered rows.
+SELECT player_id, game_id, game_date, fantasy_pts, fpts_3g_avg, fpts_10g_avg, fpts_season_avg, team_win_pct,
+    days_rest
+FROM ({golden_table})

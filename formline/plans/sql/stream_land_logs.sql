@@ -1,0 +1,2 @@
+-- The streamed landed table equals the landed table over all delivered rows.
+SELECT player_id, game_id, season_id, game_date, pts, scraped_at FROM ({landed_logs})

@@ -1,0 +1,4 @@
+-- All rows stacked; even seasons lack three-pointers and the video flag.
+SELECT season_id, player_id, game_id, pts, CASE WHEN season_id % 2 = 0 THEN NULL ELSE fg3m END AS fg3m,
+    CASE WHEN season_id % 2 = 0 THEN NULL ELSE video_available END AS video_available, scraped_at
+FROM game_logs

@@ -1,0 +1,2 @@
+-- The merged table equals the landed table over all delivered rows.
+SELECT player_id, game_id, season_id, pts, scraped_at FROM ({landed_logs})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from formline.functions.games import parse_game_date
 from formline.operators.dedup import latest_fetch
+from formline.session import checkpointed
 
 SEASON_COLUMN = "season_id"
 
@@ -77,3 +78,39 @@ def stamp_provenance(df: DataFrame, season: int, at, season_col: str = "batch_se
     return df.withColumns(
         {season_col: F.lit(int(season)).cast("int"), at_col: F.lit(at).cast("timestamp_ntz")}
     )
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def upsert_landed(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Merge delivered rows into the landed table at ``path``, the latest fetch winning.
+
+    Only season partitions the batch touches are rewritten: the batch's own
+    seasons, and the seasons where stored rows share a player-game with the
+    batch. Those partitions are merged with the batch (the same latest-fetch
+    rule as landing), materialised in the checkpoint folder, and written back
+    with dynamic partition overwrite, whose output is staged and swapped in at
+    commit. Merging the same batch again leaves the table unchanged.
+    """
+    incoming = landed_rows(batch)
+    if not _table_exists(spark, path):
+        land_seasons(incoming, path)
+        return
+    stored = spark.read.parquet(path).select(*incoming.columns)
+    keys = incoming.select("player_id", "game_id").distinct()
+    touched = {
+        int(r[0])
+        for r in incoming.select(SEASON_COLUMN)
+        .unionByName(stored.join(keys, ["player_id", "game_id"], "left_semi").select(SEASON_COLUMN))
+        .distinct()
+        .collect()
+    }
+    if not touched:
+        return
+    old = stored.where(F.col(SEASON_COLUMN).isin(sorted(touched)))
+    merged = latest_fetch(old.unionByName(incoming))
+    land_seasons(checkpointed(merged), path)
