@@ -13,7 +13,11 @@ from formline.sources.landing import landed_rows
 
 
 def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Game logs as landed: one row per player-game, latest fetch, ``game_date`` a date."""
+    """Game logs as landed: one row per player-game, latest fetch, ``game_date`` a date.
+
+    Every column takes part in the choice between exactly tied fetches, so all
+    jobs agree on which fetch of a player-game was landed.
+    """
     return landed_rows(tables.game_logs(spark, tables_dir))
 
 

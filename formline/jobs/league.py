@@ -168,7 +168,7 @@ def link_player_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     logs = tables.game_logs(spark, tables_dir)
     overrides = tables.name_overrides(spark, tables_dir)
     crosswalk = _write_read(spark, linking.player_map(league, logs, overrides), "player_map")
-    _write_read(spark, linking.unmatched_report(league, logs, overrides), "player_map_unmatched")
+    _write_read(spark, linking.unmatched_report(league, logs, overrides, crosswalk=crosswalk), "player_map_unmatched")
     return crosswalk
 
 

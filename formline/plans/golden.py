@@ -27,6 +27,7 @@ from formline.functions.scoring import fantasy_points, fantasy_points_from_map
 from formline.operators.columns import drop_leaky_columns
 from formline.operators.sequence import PriorSpec, add_prior_features
 from formline.operators.team import attach_team_form, distinct_team_games, team_win_pct
+from formline.session import checkpointed
 
 MIN_GAMES = 10
 ROLLING_SIZES = (3, 10)
@@ -75,7 +76,10 @@ def golden_from_scored(
     """Golden rows from landed rows that already carry ``fantasy_pts``."""
     rows = scored.withColumn("season", season_of("game_date")).withColumn("is_home", is_home("matchup"))
     feats = add_prior_features(rows, golden_spec(sizes), strategy=strategy, size_probe=size_probe)
-    kept = feats.where(F.col("_games") >= F.lit(int(min_games))).drop("_games")
+    # Both the player rows and the team records read the kept rows; storing
+    # them once keeps the team branch from re-running the landing and the
+    # per-player windows.
+    kept = checkpointed(feats.where(F.col("_games") >= F.lit(int(min_games))).drop("_games"))
     form = team_win_pct(distinct_team_games(kept))
     joined = attach_team_form(kept, form, bound=team_bound)
     out = joined.withColumn("is_back_to_back", is_back_to_back("days_rest")).where(
@@ -139,7 +143,7 @@ def golden_all_rulebooks(
     keyed = scored.withColumn("_entity", F.struct("rulebook", "player_id"))
     probe = size_probe.select(F.struct(F.lit(""), "player_id").alias("_entity")) if size_probe is not None else None
     feats = add_prior_features(keyed, spec, size_probe=probe).drop("_entity")
-    kept = feats.where(F.col("_games") >= F.lit(int(min_games))).drop("_games")
+    kept = checkpointed(feats.where(F.col("_games") >= F.lit(int(min_games))).drop("_games"))
     # The kept players are the same under every rulebook, so the distinct team
     # results (and the team records) are too.
     form = team_win_pct(distinct_team_games(kept))

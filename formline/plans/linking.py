@@ -81,11 +81,23 @@ def player_map(league: DataFrame, logs: DataFrame, overrides: DataFrame, season:
     return resolve_ids(matches, r).select("source_name", "target_name", "target_id", "match_score", "method")
 
 
-def unmatched_report(league: DataFrame, logs: DataFrame, overrides: DataFrame, season: int = ROSTER_SEASON) -> DataFrame:
-    """Source names left unlinked, with their best roster candidate and its score."""
+def unmatched_report(
+    league: DataFrame,
+    logs: DataFrame,
+    overrides: DataFrame,
+    season: int = ROSTER_SEASON,
+    crosswalk: DataFrame | None = None,
+) -> DataFrame:
+    """Source names left unlinked, with their best roster candidate and its score.
+
+    ``crosswalk`` is the already computed :func:`player_map` (for example read
+    back from where it was written); without it the map is derived again.
+    """
     r = roster(logs, season)
     src = source_names(league)
-    linked = player_map(league, logs, overrides, season).select("source_name")
+    if crosswalk is None:
+        crosswalk = player_map(league, logs, overrides, season)
+    linked = crosswalk.select("source_name")
     rest = src.join(linked, "source_name", "left_anti")
     return best_candidates(rest, r).select(
         "source_name", F.col("player_name").alias("best_name"), F.col("player_id").alias("best_id"), "match_score"
