@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""DuckDB SQL stating what some jobs return.
 
 Each ``<name>.sql`` file computes one result over the stored tables
 registered as views under their table names. ``{other}`` placeholders

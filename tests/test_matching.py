@@ -6,7 +6,7 @@ import random
 
 from formline.operators.matching import ACCEPT_RATIO, best_matches
 
-from test_text import lcs_reference
+from test_text import lcs_textbook
 
 
 def _key(name: str) -> str:
@@ -21,7 +21,7 @@ def _ratio(a: str, b: str) -> float:
     ka, kb = _key(a), _key(b)
     if not ka and not kb:
         return 0.0
-    return 200.0 * lcs_reference(ka, kb) / (len(ka) + len(kb))
+    return 200.0 * lcs_textbook(ka, kb) / (len(ka) + len(kb))
 
 
 def _names(seed: int):

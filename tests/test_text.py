@@ -14,7 +14,7 @@ from formline.functions.text import (
 ALPHABET = "abcde xyzé-'"
 
 
-def lcs_reference(a: str, b: str) -> int:
+def lcs_textbook(a: str, b: str) -> int:
     """Textbook O(len(a) * len(b)) table."""
     table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i, ca in enumerate(a, 1):
@@ -25,15 +25,15 @@ def lcs_reference(a: str, b: str) -> int:
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=ALPHABET, max_size=70), st.text(alphabet=ALPHABET, max_size=70))
-def test_vectorised_lcs_matches_reference(a, b):
-    assert int(lcs_lengths([a], [b])[0]) == lcs_reference(a, b)
-    assert _lcs_dp(a, b) == lcs_reference(a, b)
+def test_vectorised_lcs_matches_textbook(a, b):
+    assert int(lcs_lengths([a], [b])[0]) == lcs_textbook(a, b)
+    assert _lcs_dp(a, b) == lcs_textbook(a, b)
 
 
 def test_lcs_batch_of_mixed_lengths():
     pairs = [("", ""), ("a", ""), ("abc", "abc"), ("dana wlof", "dana wolf"), ("x" * 80, "x" * 75 + "y")]
     got = lcs_lengths([p[0] for p in pairs], [p[1] for p in pairs])
-    assert [int(v) for v in got] == [lcs_reference(a, b) for a, b in pairs]
+    assert [int(v) for v in got] == [lcs_textbook(a, b) for a, b in pairs]
 
 
 def test_spark_key_and_similarity(spark):
@@ -64,7 +64,7 @@ def test_spark_key_and_similarity(spark):
     assert got[("  Ana\tLi ", "li ana")]["ka"] == "ana li"
     assert got[("", "Ana")]["ratio"] == 0.0
     for (a, b), r in got.items():
-        assert r["lcs"] == lcs_reference(r["ka"], r["kb"])
+        assert r["lcs"] == lcs_textbook(r["ka"], r["kb"])
 
 
 def test_similarity_is_symmetric(spark):
