@@ -217,3 +217,12 @@ def cross_league_comparison(spark: SparkSession, tables_dir: str, season: int =
         "first_league_pts_mean",
         (F.col("league_pts_per_game") - F.col("first_league_pts_mean")).alias("diff"),
     )
+
+
+def unmatched_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second-league names the crosswalk leaves unlinked, each with its best roster candidate and score."""
+    league = tables.league_stats(spark, tables_dir)
+    logs = tables.game_logs(spark, tables_dir)
+    overrides = tables.name_overrides(spark, tables_dir)
+    crosswalk = _write_read(spark, linking.player_map(league, logs, overrides), "player_map")
+    return linking.unmatched_report(league, logs, overrides, crosswalk=crosswalk)
