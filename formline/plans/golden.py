@@ -65,17 +65,27 @@ def golden_spec(sizes: Sequence[int] = ROLLING_SIZES, partition_extra: Sequence[
     )
 
 
-def golden_from_scored(
+def player_features(
     scored: DataFrame,
-    min_games: int = MIN_GAMES,
     sizes: Sequence[int] = ROLLING_SIZES,
     size_probe: DataFrame | None = None,
-    team_bound: DataFrame | None = None,
     strategy: str = "auto",
 ) -> DataFrame:
-    """Golden rows from landed rows that already carry ``fantasy_pts``."""
+    """Per-player prior-games features of scored rows, with each player's row count ``_games``.
+
+    A player's features depend only on that player's own landed rows, so they
+    can be recomputed for some players without touching the others.
+    """
     rows = scored.withColumn("season", season_of("game_date")).withColumn("is_home", is_home("matchup"))
-    feats = add_prior_features(rows, golden_spec(sizes), strategy=strategy, size_probe=size_probe)
+    return add_prior_features(rows, golden_spec(sizes), strategy=strategy, size_probe=size_probe)
+
+
+def golden_from_features(
+    feats: DataFrame,
+    min_games: int = MIN_GAMES,
+    team_bound: DataFrame | None = None,
+) -> DataFrame:
+    """Golden rows from :func:`player_features` output: games filter, team records, row drops."""
     # Both the player rows and the team records read the kept rows; storing
     # them once keeps the team branch from re-running the landing and the
     # per-player windows.
@@ -90,6 +100,19 @@ def golden_from_scored(
     return out.select(*[c for c in GOLDEN_COLUMNS if c in out.columns], *extra)
 
 
+def golden_from_scored(
+    scored: DataFrame,
+    min_games: int = MIN_GAMES,
+    sizes: Sequence[int] = ROLLING_SIZES,
+    size_probe: DataFrame | None = None,
+    team_bound: DataFrame | None = None,
+    strategy: str = "auto",
+) -> DataFrame:
+    """Golden rows from landed rows that already carry ``fantasy_pts``."""
+    feats = player_features(scored, sizes, size_probe, strategy)
+    return golden_from_features(feats, min_games, team_bound)
+
+
 def golden_table(
     landed: DataFrame,
     weights: dict[str, float],
