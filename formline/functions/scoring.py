@@ -87,3 +87,24 @@ def fantasy_points_from_map(weights: Column, stat_columns: Mapping[str, str] = S
         ).otherwise(F.lit(0.0))
         expr = expr + term
     return expr
+
+
+#: Most rulebooks scored side by side; the rulebook table is configuration, not data.
+MAX_RULEBOOKS = 10_000
+
+
+def rulebook_array(rulebooks: DataFrame, max_books: int = MAX_RULEBOOKS) -> Column:
+    """The rulebook table as a literal ``array<struct<rulebook, weights>>``, after a size check.
+
+    Exploding it gives one row per game and rulebook as a narrow step inside
+    the scan's stage, with no join.
+    """
+    rows = rulebooks.select("name", "weights").limit(max_books + 1).collect()
+    if len(rows) > max_books:
+        raise ValueError(f"too many rulebooks to score at once: more than {max_books}")
+    books = []
+    for r in sorted(rows, key=lambda r: r["name"]):
+        pairs = [x for k, v in sorted((r["weights"] or {}).items()) for x in (F.lit(k), F.lit(float(v)))]
+        weights = F.create_map(*pairs).cast("map<string,double>")
+        books.append(F.struct(F.lit(r["name"]).alias("rulebook"), weights.alias("weights")))
+    return F.array(*books)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formline.functions.games import is_back_to_back, is_home, parse_game_date, season_of, win_flag
-from formline.functions.scoring import check_rulebooks, fantasy_points, fantasy_points_from_map
+from formline.functions.scoring import check_rulebooks, fantasy_points, fantasy_points_from_map, rulebook_array
 from formline.jobs import common
 from formline.operators.columns import drop_incomplete as drop_incomplete_rows
 from formline.operators.columns import drop_leaky_columns as drop_leaky
@@ -49,14 +49,14 @@ def fantasy_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_by_rulebook(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> DataFrame:
     """Landed games scored under each named rulebook (all by default)."""
-    books = check_rulebooks(tables.rulebooks(spark, tables_dir), names)
-    if books.count() > 10_000:
-        raise ValueError("rulebook table too large to broadcast")
-    books = F.broadcast(books.select(F.col("name").alias("rulebook"), "weights"))
+    books = rulebook_array(check_rulebooks(tables.rulebooks(spark, tables_dir), names))
     return (
         common.landed(spark, tables_dir)
-        .crossJoin(books)
-        .select("player_id", "game_id", "rulebook", fantasy_points_from_map(F.col("weights")).alias("fantasy_pts"))
+        .select("*", F.explode(books).alias("_book"))
+        .select(
+            "player_id", "game_id", F.col("_book.rulebook").alias("rulebook"),
+            fantasy_points_from_map(F.col("_book.weights")).alias("fantasy_pts"),
+        )
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formline.functions.games import is_home, season_of
-from formline.functions.scoring import fantasy_points_from_map
+from formline.functions.scoring import STAT_COLUMNS, fantasy_points_from_map, rulebook_array
 from formline.jobs import common
 from formline.operators import stats
 from formline.operators.team import distinct_team_games
@@ -129,14 +129,12 @@ def rulebook_leaders(spark: SparkSession, tables_dir: str, k: int = 10, min_game
     The top-k filter over a ``row_number`` window is planned as a group limit,
     so each task keeps only its local top rows before the shuffle.
     """
-    books = tables.rulebooks(spark, tables_dir)
-    if books.count() > 10_000:
-        raise ValueError("rulebook table too large to broadcast")
+    books = rulebook_array(tables.rulebooks(spark, tables_dir))
     scored = (
         common.landed(spark, tables_dir)
-        .crossJoin(F.broadcast(books.select(F.col("name").alias("rulebook"), "weights")))
-        .select("rulebook", "player_id", season_of("game_date").alias("season"),
-                fantasy_points_from_map(F.col("weights")).alias("score"))
+        .select("player_id", "game_date", *[c for c in STAT_COLUMNS.values()], F.explode(books).alias("_book"))
+        .select(F.col("_book.rulebook").alias("rulebook"), "player_id", season_of("game_date").alias("season"),
+                fantasy_points_from_map(F.col("_book.weights")).alias("score"))
     )
     per_player = scored.groupBy("rulebook", "season", "player_id").agg(
         F.count("score").alias("games"), F.avg("score").alias("mean_score")

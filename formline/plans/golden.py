@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.functions.games import is_back_to_back, is_home, season_of
-from formline.functions.scoring import fantasy_points, fantasy_points_from_map
+from formline.functions.scoring import fantasy_points, fantasy_points_from_map, rulebook_array
 from formline.operators.columns import drop_leaky_columns
 from formline.operators.sequence import PriorSpec, add_prior_features
 from formline.operators.team import attach_team_form, distinct_team_games, team_win_pct
@@ -137,20 +137,17 @@ def golden_all_rulebooks(
 ) -> DataFrame:
     """The golden table under every rulebook at once, keyed by ``rulebook``.
 
-    Games are crossed with the rulebook table (broadcast: the rulebook table
-    is a small configuration table, checked below), and ``rulebook`` joins the
+    Each game is exploded into one row per rulebook from a literal array of
+    the (small, size-checked) rulebook table, and ``rulebook`` joins the
     entity key, so each (rulebook, player) history is its own window
     partition. The games filter counts rows, so it keeps the same players
     under every rulebook.
     """
-    n_books = rulebooks.count()
-    if n_books > 10_000:
-        raise ValueError(f"too many rulebooks to score at once: {n_books}")
-    books = F.broadcast(rulebooks.select(F.col("name").alias("rulebook"), "weights"))
     scored = (
-        landed.crossJoin(books)
-        .withColumn("fantasy_pts", fantasy_points_from_map(F.col("weights")))
-        .drop("weights")
+        landed.select("*", F.explode(rulebook_array(rulebooks)).alias("_book"))
+        .withColumn("rulebook", F.col("_book.rulebook"))
+        .withColumn("fantasy_pts", fantasy_points_from_map(F.col("_book.weights")))
+        .drop("_book")
         .withColumn("season", season_of("game_date"))
     )
     spec = PriorSpec(
