@@ -26,8 +26,14 @@ from formline.sources.landing import land_seasons, landed_rows, read_landed
 
 
 def build_golden_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Golden table under the default rulebook: scores, prior-games features, team form."""
-    return common.golden(spark, tables_dir)
+    """Golden table under the default rulebook, written to the shared folder and read back.
+
+    Scores, prior-games features and team form; later jobs and models read
+    the stored table instead of re-running the plan.
+    """
+    path = fresh_path(spark, "golden_table")
+    common.golden(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def golden_table_all_rulebooks(spark: SparkSession, tables_dir: str) -> DataFrame:
