@@ -210,13 +210,15 @@ def validate_game_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine delivered rows unfit for scoring, with the first failed rule.
 
     Failing rows are written to their own table under the shared folder and
-    read back; passing rows are what landing should consume.
+    read back. Passing rows are written, unchanged, to a table beside it,
+    which landing consumes. Both are narrow filters over the same scan.
     """
     checked = game_log_failures(tables.game_logs(spark, tables_dir))
     path = fresh_path(spark, "game_log_quarantine")
     checked.where(F.col("reason").isNotNull()).select("player_id", "game_id", "scraped_at", "reason").write.mode(
         "overwrite"
     ).parquet(path)
+    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{path}-passed")
     return spark.read.parquet(path)
 
 
