@@ -167,8 +167,9 @@ def link_player_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     league = tables.league_stats(spark, tables_dir)
     logs = tables.game_logs(spark, tables_dir)
     overrides = tables.name_overrides(spark, tables_dir)
-    crosswalk = _write_read(spark, linking.player_map(league, logs, overrides), "player_map")
-    _write_read(spark, linking.unmatched_report(league, logs, overrides, crosswalk=crosswalk), "player_map_unmatched")
+    crosswalk, report = linking.player_map_with_report(league, logs, overrides)
+    crosswalk = _write_read(spark, crosswalk, "player_map")
+    _write_read(spark, report, "player_map_unmatched")
     return crosswalk
 
 
@@ -224,5 +225,5 @@ def unmatched_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     league = tables.league_stats(spark, tables_dir)
     logs = tables.game_logs(spark, tables_dir)
     overrides = tables.name_overrides(spark, tables_dir)
-    crosswalk = _write_read(spark, linking.player_map(league, logs, overrides), "player_map")
-    return linking.unmatched_report(league, logs, overrides, crosswalk=crosswalk)
+    _, report = linking.player_map_with_report(league, logs, overrides)
+    return _write_read(spark, report, "player_map_unmatched")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from formline.functions.text import trim_names
 from formline.operators.matching import ACCEPT_RATIO, ACCEPT_SCORE, best_matches
+from formline.session import checkpointed
 
 ROSTER_SEASON = 2025
 
@@ -102,3 +103,34 @@ def unmatched_report(
     return best_candidates(rest, r).select(
         "source_name", F.col("player_name").alias("best_name"), F.col("player_id").alias("best_id"), "match_score"
     )
+
+
+def player_map_with_report(
+    league: DataFrame, logs: DataFrame, overrides: DataFrame, season: int = ROSTER_SEASON
+) -> tuple[DataFrame, DataFrame]:
+    """The crosswalk of :func:`player_map` and the report of :func:`unmatched_report`, from one search.
+
+    Every source name not linked by an override is searched once without a
+    score floor; accepted names go to the crosswalk and the rest, with their
+    best candidate, to the report. When both are wanted this is less work than
+    the pruned crosswalk followed by a search for the names it left out.
+    """
+    r = roster(logs, season)
+    src = source_names(league)
+    manual = manual_overrides(src, overrides)
+    linked_manual = resolve_ids(manual, r)
+    searched = src.join(linked_manual.select("source_name"), "source_name", "left_anti")
+    best = checkpointed(best_candidates(searched, r))
+    overridden = manual.select("source_name")
+    fuzzy = (
+        best.join(overridden, "source_name", "left_anti")
+        .where(F.col("match_score") >= F.lit(ACCEPT_SCORE))
+        .select("source_name", F.col("player_name").alias("target_name"), "match_score", F.lit("Fuzzy").alias("method"))
+    )
+    crosswalk = linked_manual.unionByName(resolve_ids(fuzzy, r)).select(
+        "source_name", "target_name", "target_id", "match_score", "method"
+    )
+    report = best.join(crosswalk.select("source_name"), "source_name", "left_anti").select(
+        "source_name", F.col("player_name").alias("best_name"), F.col("player_id").alias("best_id"), "match_score"
+    )
+    return crosswalk, report
