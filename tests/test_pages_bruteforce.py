@@ -60,3 +60,56 @@ def test_extract_page_stats_matches_plain_python(spark, data_root):
         }
         assert got == want
         assert any(h and "_" in h for _, h, _ in want.values()) or folder == "odd"
+
+
+_INT = re.compile(r"^[+-]?\d+$")
+_NUM = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$")
+_FIELDS = {"PLAYER": "player_name", "GP": "games_played", "PTS": "pts", "REB": "reb", "AST": "ast",
+           "STL": "stl", "BLK": "blk", "TO": "tov", "3PM": "fg3m"}
+
+
+def _typed(cells):
+    rows = {}
+    for (page_id, r, _c), (season_id, header, value) in cells.items():
+        row = rows.setdefault((page_id, r), {"season_id": season_id})
+        field = _FIELDS.get((header or "").split("_")[-1].strip().upper())
+        if field and value is not None:
+            row[field] = max(row.get(field, value), value)
+    out = {}
+    for key, row in rows.items():
+        t = {"season_id": row["season_id"], "player_name": row.get("player_name")}
+        gp = row.get("games_played")
+        t["games_played"] = int(gp) if gp is not None and _INT.match(gp) else None
+        for f in ("pts", "reb", "ast", "stl", "blk", "tov", "fg3m"):
+            v = row.get(f)
+            t[f] = float(v) if v is not None and _NUM.match(v) else None
+        out[key] = t
+    by_season = {}
+    for t in out.values():
+        if t["pts"] is not None:
+            by_season.setdefault(t["season_id"], []).append(t["pts"])
+    totals = {s: sum(v) / len(v) > 40 for s, v in by_season.items()}
+    for t in out.values():
+        t["is_totals"] = totals.get(t["season_id"], False)
+        gp, pts = t["games_played"], t["pts"]
+        if pts is None or not gp:
+            t["pts_per_game"] = None
+        else:
+            t["pts_per_game"] = pts / gp if t["is_totals"] else pts
+    return out
+
+
+def test_league_stats_from_pages_matches_plain_python(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        tables_dir = os.path.join(data_root, folder)
+        pages = pd.read_parquet(os.path.join(tables_dir, "stat_pages.parquet"))
+        want = _typed(_expected(pages))
+        fields = ["season_id", "player_name", "games_played", "pts", "reb", "ast", "stl", "blk", "tov", "fg3m",
+                  "is_totals", "pts_per_game"]
+        got = {}
+        for r in league.league_stats_from_pages(spark, tables_dir).collect():
+            got[(r["page_id"], r["row_number"])] = {
+                f: (round(r[f], 9) if isinstance(r[f], float) else r[f]) for f in fields
+            }
+        want = {k: {f: (round(v[f], 9) if isinstance(v[f], float) else v[f]) for f in fields} for k, v in want.items()}
+        assert got == want
