@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import functions as F
 
+from formline.jobs import common
 from formline.operators.sequence import PriorSpec, add_prior_features
+from formline.plans.golden import golden_table
+
+from oracle import rows_of_spark
 
 SPEC = PriorSpec(
     entity="p",
@@ -69,3 +74,13 @@ def test_window_semantics_small(spark):
     assert got[3]["r3"] == 15.0 and got[3]["savg"] == 15.0
     assert got[4]["last"] is None and got[4]["r3"] == 15.0 and got[4]["savg"] is None
     assert got[4]["hist"] == 15.0 and got[4]["cnt"] == 4
+
+
+def test_chunked_golden_equals_window_golden_on_stored_tables(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        tables_dir = os.path.join(data_root, folder)
+        landed = common.landed(spark, tables_dir)
+        weights = common.weights(spark, tables_dir)
+        window = golden_table(landed, weights, strategy="window")
+        chunked = golden_table(landed, weights, strategy="chunked")
+        assert rows_of_spark(chunked) == rows_of_spark(window)
