@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +19,16 @@ def shared_dir(spark: SparkSession) -> str:
     This is the folder that ``spark.checkpoint.dir`` names (or that
     ``SparkContext.setCheckpointDir`` set). Jobs that must write a table
     (landing, exports, models) place it under this folder, so every executor
-    can read it back after a loss.
+    can read it back after a loss. A session in one local process may name none;
+    it gets a new temporary folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        base = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or call "
