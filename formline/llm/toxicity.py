@@ -13,17 +13,15 @@ of their weights, and a word is scored without comparing it to any landmark.
 
 from __future__ import annotations
 
-import os
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Letters of a subsequence, the widest stretch they may lie in, and the price of a gap.
@@ -137,7 +135,7 @@ def _machine(features: np.ndarray, labels: np.ndarray, costs: np.ndarray, ridge:
     return weights[:-1], float(weights[-1])
 
 
-def _dense(words: Sequence[str], column: np.ndarray, size: int) -> np.ndarray:
+def _landmark_vectors(words: Sequence[str], column: np.ndarray, size: int) -> np.ndarray:
     """Subsequence vectors of words, over the subsequences that have a column."""
     out = np.zeros((len(words), size + 1), dtype=np.float32)
     for part, keys, weights in subsequences(words):
@@ -145,6 +143,12 @@ def _dense(words: Sequence[str], column: np.ndarray, size: int) -> np.ndarray:
     return out[:, :size]
 
 
+def _features(words: Sequence[str], column: np.ndarray, onto: np.ndarray) -> np.ndarray:
+    """Nyström features of words."""
+    parts = (words[i : i + 1000] for i in range(0, len(words), 1000))
+    return np.concatenate([_landmark_vectors(part, column, len(onto)) @ onto for part in parts])
+
+
 def trained(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
     """Learn from texts with labels 0 and 1. Without toxic texts, nothing is toxic."""
     labels = np.asarray(toxic)
@@ -162,35 +166,77 @@ def trained(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
     used = np.unique(np.concatenate([k.ravel() for _, k, _ in subsequences(landmarks)]))
     column = np.full(SYMBOLS**LETTERS, len(used), dtype=np.int32)
     column[used] = np.arange(len(used))
-    spanned = _dense(landmarks, column, len(used)).astype(np.float64)
+    spanned = _landmark_vectors(landmarks, column, len(used))
     values, vectors = np.linalg.eigh(spanned @ spanned.T)
     kept = values > 1e-3
-    onto = spanned.T @ (vectors[:, kept] / np.sqrt(values[kept]))  # from subsequences to Nyström features
+    onto = spanned.T @ (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)  # from subsequences to Nyström features
 
-    model = None
+    everything = list(dict.fromkeys((*seen[1], *seen[0])))
+    lean |= dict.fromkeys(seen[0].keys() - lean.keys(), min(lean.values()))
+    score, hard = lean, clean
     for _ in range(ROUNDS):
-        score = lean if model is None else None
-        witnesses = []
-        for text, y in zip(words, labels, strict=True):
-            if y and text:
-                scores = [score[w] for w in text] if score else model.word_scores(text) + 0.05 * np.array([lean[w] for w in text])
-                witnesses.append(text[int(np.argmax(scores))])
-        often = Counter(witnesses)
-        hard = clean
-        if model is not None:
-            others = list(seen[0])
-            hard = clean + [others[i] for i in np.argsort(-model.word_scores(others))[:5000]]
+        often = Counter(max(text, key=score.__getitem__) for text, y in zip(words, labels, strict=True) if y and text)
         rows = [*often, *hard]
-        features = _dense(rows, column, len(used)) @ onto
+        features = _features(rows, column, onto)
         sides = np.concatenate((np.ones(len(often)), -np.ones(len(hard))))
         counted = np.array([*np.sqrt(list(often.values())), *(np.sqrt(seen[0][w]) for w in hard)])
         weights, bias = _machine(features, sides, counted)
         table = np.zeros(SYMBOLS**LETTERS)
         table[used] = onto @ weights
         model = ToxicityModel(table, bias, np.zeros(3))
+        margins = model.word_scores(everything)
+        # Words seen mostly in toxic texts are preferred among those that score alike.
+        score = {w: m + 0.05 * lean[w] for w, m in zip(everything, margins.tolist(), strict=True)}
+        worst = (everything[i] for i in np.argsort(-margins, kind="stable"))
+        hard = list(dict.fromkeys((*clean, *islice((w for w in worst if w in seen[0]), 5000))))
     evidence = model.evidence(texts)
     for _ in range(30):  # logistic regression by Newton steps
         p = 1 / (1 + np.exp(-evidence @ model.scale))
         curve = (evidence * (p * (1 - p))[:, None]).T @ evidence + 0.1 * np.eye(3)
         model.scale = model.scale + np.linalg.solve(curve, evidence.T @ (labels - p) - 0.1 * model.scale)
     return model
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> pd.DataFrame:
+    """Up to ``limit`` texts of each label, chosen by a hash of their ids; overlong texts are left out."""
+    order = F.xxhash64("id")
+    sides = [labels.where(F.col("toxic") == side).select("id", "toxic").distinct().orderBy(order, "id").limit(limit) for side in (0, 1)]
+    chosen = documents.where(F.char_length("text") <= SAMPLE_CHARS).join(F.broadcast(sides[0].unionByName(sides[1])), "id")
+    return chosen.select("id", "text", "toxic").toPandas().sort_values(["id", "text"], kind="stable")
+
+
+def with_toxicity(texts: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """Add ``toxicity``, 0 to 1, to every row; null texts count as empty, which are hardly toxic."""
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            parts = (batch.iloc[i : i + 256].fillna("") for i in range(0, len(batch), 256))
+            yield pd.Series(np.concatenate([model.probability(part) for part in parts]) if len(batch) else [], dtype="float64")
+
+    return texts.withColumn("toxicity", score(F.col(text)))
+
+
+def held_out(key: str) -> Column:
+    """Whether a row is kept from training: one in five, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def document_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model learned from the labelled documents that are not held out."""
+    named = labels.select(F.col("doc_id").alias("id"), "toxic").where(~held_out("id"))
+    sample = labelled_sample(documents.select(F.col("doc_id").alias("id"), "text"), named)
+    return trained(sample["text"].tolist(), sample["toxic"].tolist())
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from its labelled part."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    model = document_model(documents, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    scored = with_toxicity(documents.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id",
+        held_out("doc_id").alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
