@@ -75,37 +75,57 @@ def short_sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount(mixed(shingles) % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) & 1).tobytes()
 
 
-def _described(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Set size, two hashes of the set, short sketch and segment keys of every document."""
+def set_name(shingles: np.ndarray) -> int:
+    """A 64-bit name that equal sets share."""
+    both = np.array([shingles.sum(dtype=np.uint64), np.bitwise_xor.reduce(mixed(shingles))], dtype=np.uint64)
+    return int(np.bitwise_xor.reduce(mixed(both + np.arange(2, dtype=np.uint64))).view(np.int64))
+
+
+def _described(documents: DataFrame, words: int) -> DataFrame:
+    """Set size, name of the set and short sketch of every document."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(len(s), set_name(s), short_sketch(s)) if len(s) else (0, None, None) for s in each_set(batch.column("text"), words)]
+            columns = [pa.array(c, type=t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "size", "class", "sketch"])
+
+    return documents.mapInArrow(describe, "id long, size long, class long, sketch binary")
+
+
+def _segments(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """One row for each segment of each set: ``key`` and ``class``. Copies within a batch count once."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = bands(percent, 1 << 40)
         for batch in batches:
-            rows = [
-                (len(s), int(s.sum(dtype=np.uint64).view(np.int64)), int(np.bitwise_xor.reduce(mixed(s)).view(np.int64)),
-                 short_sketch(s), segment_keys(s, starts, percent).view(np.int64))
-                if len(s) else (0, 0, 0, b"", np.empty(0, dtype=np.int64))
-                for s in each_set(batch.column("text"), words)
-            ]
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
-            columns = [pa.array(column, type=kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "size", "sum", "parity", "sketch", "keys"])
+            seen = set()
+            keys, classes = [np.empty(0, dtype=np.uint64)], [np.empty(0, dtype=np.int64)]
+            for shingles in each_set(batch.column("text"), words):
+                if len(shingles) and (name := set_name(shingles)) not in seen:
+                    seen.add(name)
+                    keys.append(segment_keys(shingles, starts, percent))
+                    classes.append(np.full(len(keys[-1]), name))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(classes))], ["key", "class"])
 
-    return documents.mapInArrow(describe, "id long, size long, sum long, parity long, sketch binary, keys array<long>")
+    return documents.mapInArrow(cut, "key long, class long")
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose whole shingle sets are as alike as asked."""
+def _shingled(documents: DataFrame, words: int) -> DataFrame:
+    """The shingle sets of documents."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = pa.array([s.view(np.int64) for s in each_set(batch.column("text"), words)], type=pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), sets], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("class"), sets], ["class", "shingles"])
+
+    return documents.mapInArrow(shingle, "class long, shingles array<long>")
+
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = checkpointed(documents.join(asked, "id", "left_semi").mapInArrow(shingle, "id long, shingles array<long>"))
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole shingle sets are as alike as asked."""
+    left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("of_a"))
+    right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("of_b"))
     both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
     union = F.size("of_a") + F.size("of_b") - F.col("common")
     return both.where(F.col("common") * 100 >= union * percent).select("a", "b")
@@ -146,7 +166,7 @@ def _crowded_pairs(members: DataFrame, percent: int, across: bool) -> DataFrame:
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         sketches = np.frombuffer(b"".join(block["sketch"]), dtype=np.uint64).reshape(len(block), -1)
-        ids, sizes = block["id"].to_numpy(), block["size"].to_numpy()
+        ids, sizes = block["class"].to_numpy(), block["size"].to_numpy()
         found = _across(ids, sizes, sketches, block["component"].to_numpy(), percent) if across else _forest(ids, sizes, sketches, percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
@@ -167,33 +187,36 @@ def with_components(documents: DataFrame, words: int = WORDS, percent: int = PER
     count as one document with all their texts.
     """
     documents = documents.select("id", "text")
-    described = checkpointed(_described(documents, words, percent))
-    written = described.where("size > 0 and id is not null")
-    classes = written.groupBy("size", "sum", "parity").agg(F.min("id").alias("first"))
-    first = checkpointed(written.join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi"))
+    described = checkpointed(_described(documents, words))
+    named = described.where("class is not null and id is not null")
 
-    keyed = first.select("id", F.explode("keys").alias("key"))
     sharing = Window.partitionBy("key")
-    placed = keyed.withColumns({"sharing": F.count("*").over(sharing), "place": F.row_number().over(sharing.orderBy("id"))})
+    segments = _segments(documents.where("id is not null"), words, percent)
+    placed = segments.withColumns({"sharing": F.count("*").over(sharing), "place": F.row_number().over(sharing.orderBy("class"))})
     shared = checkpointed(placed.where("sharing > 1"))
     few = shared.where(F.col("sharing") <= FEW)
-    direct = few.alias("l").join(few.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id")))
-    direct = direct.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
+    direct = few.alias("l").join(few.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.class") < F.col("r.class")))
+    direct = direct.select(F.col("l.class").alias("a"), F.col("r.class").alias("b")).distinct()
 
-    sketched = first.select("id", "size", "sketch").dropDuplicates(["id"])
-    crowded = checkpointed(shared.where(F.col("sharing") > FEW).join(sketched, "id"))
+    classes = checkpointed(named.groupBy("class").agg(F.min("id").alias("id")))
+    sketched = named.join(classes, ["class", "id"]).select("class", "size", "sketch").dropDuplicates(["class"])
+    crowded = checkpointed(shared.where(F.col("sharing") > FEW).join(sketched, "class"))
     pairs = checkpointed(direct.unionByName(_crowded_pairs(crowded, percent, across=False)).distinct())
-    links = checkpointed(_verified(pairs, documents, words, percent))
-
-    known = components(links)
-    grouped = crowded.join(known.withColumnRenamed("node", "id"), "id", "left").fillna({"component": -1})
-    grouped = grouped.withColumn("component", F.when(F.col("component") == -1, F.col("id")).otherwise(F.col("component")))
-    apart = checkpointed(_crowded_pairs(grouped, percent, across=True).join(pairs, ["a", "b"], "left_anti"))
-    more = _verified(apart, documents, words, percent)
-
-    copies = written.join(classes, ["size", "sum", "parity"]).select(F.col("first").alias("a"), F.col("id").alias("b"))
-    found = components(links.unionByName(more).unionByName(copies))
-    joined = described.select("id", F.col("size").alias("n_shingles")).join(found.withColumnRenamed("node", "id"), "id", "left")
+    # Both ends of a pair that a later pass adds are in the forest already, so these sets serve both passes.
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
+    sets = checkpointed(_shingled(documents.join(asked, "id").select("class", "text"), words).dropDuplicates(["class"]))
+    links = checkpointed(_verified(pairs, sets, percent))
+
+    known = components(links).withColumnRenamed("node", "class")
+    grouped = crowded.join(known, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    apart = _crowded_pairs(grouped, percent, across=True).join(pairs, ["a", "b"], "left_anti")
+    linked = components(links.unionByName(_verified(apart, sets, percent))).withColumnRenamed("node", "class")
+
+    # Components of classes were named by a class; documents name them by their smallest id.
+    placed = named.select("id", "class").join(linked, "class", "left").select("id", F.coalesce("component", "class").alias("group"))
+    smallest = placed.groupBy("group").agg(F.min("id").alias("low"))
+    found = components(placed.join(smallest, "group").select(F.col("low").alias("a"), F.col("id").alias("b")))
+    joined = described.select("id", F.coalesce("size", F.lit(0)).alias("n_shingles")).join(found.withColumnRenamed("node", "id"), "id", "left")
     return joined.select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
 
 
