@@ -14,10 +14,9 @@ of their weights, and a word is scored without comparing it to any landmark.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations, islice
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -70,8 +69,8 @@ def subsequences(words: Sequence[str]) -> Iterator[tuple[list[int], np.ndarray,
         by_length.setdefault(len(word), []).append(i)
     for length, some in by_length.items():
         places, weights = _places(length + 2)
-        for start in range(0, len(some), 4096):
-            part = some[start : start + 4096]
+        for start in range(0, len(some), 1024):
+            part = some[start : start + 1024]
             symbols = _symbols([trimmed[i] for i in part])
             keys = np.zeros((len(part), len(places)), dtype=np.int32)
             for letter in range(LETTERS):
@@ -110,29 +109,37 @@ class ToxicityModel:
             known.clear()
         new = [w for w in dict.fromkeys(w for text in words for w in text) if w not in known]
         known.update(zip(new, self.word_scores(new).tolist(), strict=True))
-        rows = np.tile([1.0, -2.0, -2.0], (len(texts), 1))
-        for row, text in zip(rows, words, strict=True):
-            top = sorted(map(known.__getitem__, text), reverse=True)[:2]
-            row[1 : 1 + len(top)] = np.clip(top, -2, 2)
-        return rows
+        return _top_scores(np.fromiter(map(known.__getitem__, text), dtype=float, count=len(text)) for text in words)
 
     def probability(self, texts: Sequence[str]) -> np.ndarray:
         """Probability of each text to be toxic."""
         return 1 / (1 + np.exp(-self.evidence(texts) @ self.scale))
 
 
-def _machine(features: np.ndarray, labels: np.ndarray, costs: np.ndarray, ridge: float = 1.0) -> tuple[np.ndarray, float]:
-    """A linear support vector machine with squared hinge loss, by Newton steps."""
-    rows = np.column_stack((features, np.ones(len(features))))
-    weights = np.zeros(rows.shape[1])
+def _top_scores(texts: Iterable[np.ndarray]) -> np.ndarray:
+    rows = []
+    for scores in texts:
+        top = np.sort(scores)[-2:][::-1]
+        rows.append([1.0, *np.clip(top, -2, 2), *[-2.0] * (2 - len(top))])
+    return np.array(rows).reshape(-1, 3)
+
+
+def _machine(features: np.ndarray, labels: np.ndarray, costs: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+    """A linear support vector machine with squared hinge loss, by Newton steps over parts of the rows."""
+    weights = np.zeros(features.shape[1])
     for _ in range(12):
-        inside = labels * (rows @ weights) < 1
-        used = rows[inside] * costs[inside, None]
-        settled = np.linalg.solve(used.T @ rows[inside] + ridge * np.eye(len(weights)), used.T @ labels[inside])
+        inside = np.flatnonzero(labels * (features @ weights) < 1)
+        square, pull = ridge * np.eye(len(weights)), np.zeros(len(weights))
+        for start in range(0, len(inside), 2048):
+            some = inside[start : start + 2048]
+            rows = features[some].astype(np.float64)
+            square += (rows.T * costs[some]) @ rows
+            pull += rows.T @ (labels[some] * costs[some])
+        settled = np.linalg.solve(square, pull)
         if np.allclose(settled, weights, atol=1e-6):
             break
         weights = settled
-    return weights[:-1], float(weights[-1])
+    return weights
 
 
 def _landmark_vectors(words: Sequence[str], column: np.ndarray, size: int) -> np.ndarray:
@@ -144,52 +151,53 @@ def _landmark_vectors(words: Sequence[str], column: np.ndarray, size: int) -> np
 
 
 def _features(words: Sequence[str], column: np.ndarray, onto: np.ndarray) -> np.ndarray:
-    """Nyström features of words."""
-    parts = (words[i : i + 1000] for i in range(0, len(words), 1000))
-    return np.concatenate([_landmark_vectors(part, column, len(onto)) @ onto for part in parts])
+    """Nyström features of words, and a last one that is always 1."""
+    out = np.ones((len(words), onto.shape[1] + 1), dtype=np.float32)
+    for i in range(0, len(words), 256):
+        out[i : i + 256, :-1] = _landmark_vectors(words[i : i + 256], column, len(onto)) @ onto
+    return out
 
 
-def trained(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
-    """Learn from texts with labels 0 and 1. Without toxic texts, nothing is toxic."""
-    labels = np.asarray(toxic)
-    words = [list(dict.fromkeys(words_of(t))) for t in texts]
+def trained(texts: Iterable[str], toxic: Sequence[int]) -> ToxicityModel:
+    """Learn from texts with labels 0 and 1. With one label only, every text gets that one."""
+    labels = np.asarray(toxic, dtype=bool)
     if not labels.any() or labels.all():
-        return ToxicityModel(np.zeros(SYMBOLS**LETTERS), -1.0, np.array([-8.0 if not labels.any() else 8.0, 0.0, 0.0]))
-    seen = [Counter(w for text, y in zip(words, labels, strict=True) if y == side for w in text) for side in (0, 1)]
-    share = labels.mean() / (1 - labels.mean())
-    lean = {w: np.log((n + 0.1) / (seen[0][w] * share + 0.5)) for w, n in seen[1].items()}
-
-    rng = np.random.default_rng(2)
-    clean = list(seen[0])
-    clean = [clean[i] for i in rng.permutation(len(clean))[:20_000]]
-    landmarks = sorted(lean, key=lambda w: (-lean[w], w))[: LANDMARKS // 2] + clean[: LANDMARKS // 2]
+        return ToxicityModel(np.zeros(SYMBOLS**LETTERS), -1.0, np.array([8.0 if labels.any() else -8.0, 0.0, 0.0]))
+    numbers: dict[str, int] = {}
+    spoken = [np.array([numbers.setdefault(w, len(numbers)) for w in dict.fromkeys(words_of(t))], dtype=np.int32) for t in texts]
+    vocabulary = list(numbers)
+    del numbers
+    seen = [np.bincount(np.concatenate([w for w, y in zip(spoken, labels, strict=True) if y == side]), minlength=len(vocabulary)) for side in (0, 1)]
+    lean = np.log((seen[1] + 0.1) / (seen[0] * labels.mean() / (1 - labels.mean()) + 0.5))
+
+    clean = np.random.default_rng(2).permutation(np.flatnonzero(seen[0]))[:20_000]
+    suspects = np.argsort(-lean, kind="stable")[: LANDMARKS // 2]
+    landmarks = [vocabulary[i] for i in (*suspects, *clean[: LANDMARKS // 2])]
     used = np.unique(np.concatenate([k.ravel() for _, k, _ in subsequences(landmarks)]))
     column = np.full(SYMBOLS**LETTERS, len(used), dtype=np.int32)
     column[used] = np.arange(len(used))
     spanned = _landmark_vectors(landmarks, column, len(used))
-    values, vectors = np.linalg.eigh(spanned @ spanned.T)
+    values, vectors = np.linalg.eigh((spanned @ spanned.T).astype(np.float64))
     kept = values > 1e-3
     onto = spanned.T @ (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)  # from subsequences to Nyström features
 
-    everything = list(dict.fromkeys((*seen[1], *seen[0])))
-    lean |= dict.fromkeys(seen[0].keys() - lean.keys(), min(lean.values()))
     score, hard = lean, clean
     for _ in range(ROUNDS):
-        often = Counter(max(text, key=score.__getitem__) for text, y in zip(words, labels, strict=True) if y and text)
-        rows = [*often, *hard]
-        features = _features(rows, column, onto)
-        sides = np.concatenate((np.ones(len(often)), -np.ones(len(hard))))
-        counted = np.array([*np.sqrt(list(often.values())), *(np.sqrt(seen[0][w]) for w in hard)])
-        weights, bias = _machine(features, sides, counted)
+        witnesses = [w[score[w].argmax()] for w, y in zip(spoken, labels, strict=True) if y and len(w)]
+        standing, times = np.unique(witnesses, return_counts=True)
+        features = _features([vocabulary[i] for i in (*standing, *hard)], column, onto)
+        sides = np.concatenate((np.ones(len(standing)), -np.ones(len(hard))))
+        weights = _machine(features, sides, np.sqrt(np.concatenate((times, seen[0][hard]))))
         table = np.zeros(SYMBOLS**LETTERS)
-        table[used] = onto @ weights
-        model = ToxicityModel(table, bias, np.zeros(3))
-        margins = model.word_scores(everything)
+        table[used] = onto @ weights[:-1]
+        model = ToxicityModel(table, float(weights[-1]), np.zeros(3))
+        margins = model.word_scores(vocabulary)
         # Words seen mostly in toxic texts are preferred among those that score alike.
-        score = {w: m + 0.05 * lean[w] for w, m in zip(everything, margins.tolist(), strict=True)}
-        worst = (everything[i] for i in np.argsort(-margins, kind="stable"))
-        hard = list(dict.fromkeys((*clean, *islice((w for w in worst if w in seen[0]), 5000))))
-    evidence = model.evidence(texts)
+        score = margins + 0.05 * lean
+        worst = np.argsort(-margins, kind="stable")
+        hard = np.unique(np.concatenate((clean, worst[seen[0][worst] > 0][:5000])))
+
+    evidence = _top_scores(margins[w] for w in spoken)
     for _ in range(30):  # logistic regression by Newton steps
         p = 1 / (1 + np.exp(-evidence @ model.scale))
         curve = (evidence * (p * (1 - p))[:, None]).T @ evidence + 0.1 * np.eye(3)
@@ -226,7 +234,7 @@ def document_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model learned from the labelled documents that are not held out."""
     named = labels.select(F.col("doc_id").alias("id"), "toxic").where(~held_out("id"))
     sample = labelled_sample(documents.select(F.col("doc_id").alias("id"), "text"), named)
-    return trained(sample["text"].tolist(), sample["toxic"].tolist())
+    return trained(sample["text"], sample["toxic"])
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
