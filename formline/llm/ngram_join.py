@@ -70,9 +70,10 @@ def segment_keys(shingles: np.ndarray, starts: np.ndarray, percent: int) -> np.n
     return np.concatenate(keys)
 
 
-def short_sketch(shingles: np.ndarray) -> bytes:
-    """Parity of the number of shingles that fall on each of SKETCH_BITS bits."""
-    return np.packbits(np.bincount(mixed(shingles) % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) & 1).tobytes()
+def short_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles that fall on each of SKETCH_BITS bits, as longs."""
+    parity = np.bincount((mixed(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(parity.astype(bool)).view(np.int64)
 
 
 def set_name(shingles: np.ndarray) -> int:
@@ -87,10 +88,10 @@ def _described(documents: DataFrame, words: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(len(s), set_name(s), short_sketch(s)) if len(s) else (0, None, None) for s in each_set(batch.column("text"), words)]
-            columns = [pa.array(c, type=t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)]
+            columns = [pa.array(c, type=t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.list_(pa.int64())), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "size", "class", "sketch"])
 
-    return documents.mapInArrow(describe, "id long, size long, class long, sketch binary")
+    return documents.mapInArrow(describe, "id long, size long, class long, sketch array<long>")
 
 
 def _segments(documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -112,14 +113,24 @@ def _segments(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _shingled(documents: DataFrame, words: int) -> DataFrame:
-    """The shingle sets of documents."""
+    """The shingle sets of documents, by the names of the sets."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([s.view(np.int64) for s in each_set(batch.column("text"), words)], type=pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("class"), sets], ["class", "shingles"])
+            sets = [s for s in each_set(batch.column("text"), words) if len(s)]
+            names = pa.array([set_name(s) for s in sets], type=pa.int64())
+            yield pa.RecordBatch.from_arrays([names, pa.array([s.view(np.int64) for s in sets], type=pa.list_(pa.int64()))], ["class", "shingles"])
 
-    return documents.mapInArrow(shingle, "class long, shingles array<long>")
+    return documents.select("text").mapInArrow(shingle, "class long, shingles array<long>")
+
+
+def _allowed(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes and short sketches leave room for a link."""
+    sides = [sketched.select(F.col("class").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("size", "sketch"))) for side in "ab"]
+    bits = F.zip_with("sketch_a", "sketch_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    apart = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    room = F.floor((F.col("size_a") + F.col("size_b")) * (100 - percent) / (100 + percent))
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(apart <= room).select("a", "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -165,7 +176,7 @@ def _crowded_pairs(members: DataFrame, percent: int, across: bool) -> DataFrame:
     """Candidate pairs of segments that many share, from blocks of their members."""
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
-        sketches = np.frombuffer(b"".join(block["sketch"]), dtype=np.uint64).reshape(len(block), -1)
+        sketches = np.stack(block["sketch"]).view(np.uint64)
         ids, sizes = block["class"].to_numpy(), block["size"].to_numpy()
         found = _across(ids, sizes, sketches, block["component"].to_numpy(), percent) if across else _forest(ids, sizes, sketches, percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
@@ -192,19 +203,29 @@ def with_components(documents: DataFrame, words: int = WORDS, percent: int = PER
 
     sharing = Window.partitionBy("key")
     segments = _segments(documents.where("id is not null"), words, percent)
-    placed = segments.withColumns({"sharing": F.count("*").over(sharing), "place": F.row_number().over(sharing.orderBy("class"))})
-    shared = checkpointed(placed.where("sharing > 1"))
+    name = F.xxhash64("class")
+    placed = segments.withColumns(
+        {
+            "sharing": F.count("*").over(sharing),
+            "place": F.row_number().over(sharing.orderBy("class")),
+            "members": F.struct(F.sum(F.shiftrightunsigned(name, 34)).over(sharing), F.bit_xor(name).over(sharing)),
+        }
+    )
+    listed = checkpointed(placed.where("sharing > 1"))
+    # Near copies share most of their segments; one segment for each different list of members is enough.
+    once = listed.where("place = 1").groupBy("sharing", "members").agg(F.min("key").alias("key"))
+    shared = checkpointed(listed.drop("members").join(once.select("key"), "key", "left_semi"))
     few = shared.where(F.col("sharing") <= FEW)
     direct = few.alias("l").join(few.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.class") < F.col("r.class")))
     direct = direct.select(F.col("l.class").alias("a"), F.col("r.class").alias("b")).distinct()
 
     classes = checkpointed(named.groupBy("class").agg(F.min("id").alias("id")))
-    sketched = named.join(classes, ["class", "id"]).select("class", "size", "sketch").dropDuplicates(["class"])
+    sketched = named.join(classes, ["class", "id"]).groupBy("class").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     crowded = checkpointed(shared.where(F.col("sharing") > FEW).join(sketched, "class"))
-    pairs = checkpointed(direct.unionByName(_crowded_pairs(crowded, percent, across=False)).distinct())
+    pairs = checkpointed(_allowed(direct, sketched, percent).unionByName(_crowded_pairs(crowded, percent, across=False)).distinct())
     # Both ends of a pair that a later pass adds are in the forest already, so these sets serve both passes.
     asked = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
-    sets = checkpointed(_shingled(documents.join(asked, "id").select("class", "text"), words).dropDuplicates(["class"]))
+    sets = checkpointed(_shingled(documents.join(asked, "id"), words))
     links = checkpointed(_verified(pairs, sets, percent))
 
     known = components(links).withColumnRenamed("node", "class")
