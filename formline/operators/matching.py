@@ -80,7 +80,7 @@ def _min_overlap(klen: Column, tau: float) -> Column:
 
 def _prefixes(tokens: DataFrame, freq: DataFrame, klen: DataFrame, tau: float) -> DataFrame:
     """Each key's rarest ``len - t + 1`` tokens under the global order."""
-    joined = tokens.join(F.broadcast(freq), "token").join(klen, "key")
+    joined = tokens.join(freq, "token").join(klen, "key")
     w = Window.partitionBy("key").orderBy("freq", "token")
     p = F.col("klen") - _min_overlap(F.col("klen"), tau) + 1
     return joined.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= p).select("key", "token")
@@ -110,8 +110,6 @@ def best_key_pairs(src_keys: DataFrame, cand_keys: DataFrame, levels: Sequence[f
     tok_s = _tokens(src)
     tok_c = checkpointed(_tokens(cand))
     freq = checkpointed(tok_s.unionByName(tok_c).groupBy("token").agg(F.count(F.lit(1)).alias("freq")))
-    if freq.count() > 5_000_000:
-        raise ValueError("character token table unexpectedly large")
     len_s = src.select("key", "klen")
     len_c = cand.select("key", "klen")
 

@@ -71,10 +71,15 @@ class _TableParser(HTMLParser):
             if self.stack:
                 self._close_row()
             self.stack.append(t)
+            self.in_thead = 0
         elif not self.stack:
             return
         elif tag == "thead":
             self.in_thead += 1
+        elif tag in ("tbody", "tfoot"):
+            # The end tag of a table head may be left out.
+            self._close_row()
+            self.in_thead = 0
         elif tag == "tr":
             self._close_row()
             self.row = {"cells": [], "thead": self.in_thead > 0}
@@ -100,6 +105,7 @@ class _TableParser(HTMLParser):
         if tag == "table":
             self._close_row()
             self.stack.pop()
+            self.in_thead = 0
         elif tag == "thead":
             self._close_row()
             self.in_thead = max(0, self.in_thead - 1)

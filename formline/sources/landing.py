@@ -74,9 +74,12 @@ def read_landed(spark: SparkSession, path: str, columns: list[str] | None = None
 
 
 def stamp_provenance(df: DataFrame, season: int, at, season_col: str = "batch_season", at_col: str = "batch_at") -> DataFrame:
-    """Add a fetch time and a season id, the same on every row of the batch."""
+    """Add a fetch time and a season id, the same on every row of the batch.
+
+    The time is kept as given, whatever the session's time zone.
+    """
     return df.withColumns(
-        {season_col: F.lit(int(season)).cast("int"), at_col: F.lit(at).cast("timestamp_ntz")}
+        {season_col: F.lit(int(season)).cast("int"), at_col: F.lit(str(at)).cast("timestamp_ntz")}
     )
 
 
