@@ -5,8 +5,12 @@ Its shingles are dealt to segments by hash, and each segment holds the parity
 (xor) of its shingles' hashes. A shingle that only one of two documents has can
 change one segment, so the number of segments that differ is at most the size of
 the symmetric difference. Documents are compared within bands of set sizes; a
-band has one segment more than a linked pair in it can differ by, so linked
+band has more segments than a linked pair in it can differ by, so linked
 documents agree in at least one segment, and sharing a segment makes a candidate.
+Empty segments would make candidates of unrelated documents. A document lists its
+filled segments in order until they outnumber what a linked partner can change:
+of the two lists, the one that ends first holds a segment that both have. Only a
+document with too few filled segments lists all, empty ones included.
 
 Segments that few documents share give all their pairs. One that many share, as
 in large groups of near copies, is searched in blocks: a first pass keeps only a
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formline.llm.components import components
@@ -37,7 +41,7 @@ WORDS = 3
 FEW = 16
 #: Documents that one task compares at once where many share a segment.
 BLOCK = 4096
-#: Bits of the short sketches.
+#: Bits of the short sketches, and the least of the whole ones.
 SKETCH_BITS = 1024
 
 
@@ -56,26 +60,39 @@ def bands(percent: int, largest: int) -> np.ndarray:
 
 def segment_keys(shingles: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's segments in its own band and in the next."""
-    own = int(np.searchsorted(starts, len(shingles), side="right")) - 1
+    count = len(shingles)
+    own = int(np.searchsorted(starts, count, side="right")) - 1
     keys = []
     for band in (own, own + 1):
-        segments = int(most_apart(2 * (starts[band + 1] - 1), percent)) + 1
-        parity = np.zeros(segments, dtype=np.uint64)
+        largest = int(starts[band + 1]) - 1
+        most = most_apart(2 * largest, percent)
+        segments = most + most // 16 + 2  # some to spare, since a few stay empty
         place = (shingles >> np.uint64(20)) % np.uint64(segments)
         order = np.argsort(place, kind="stable")
         at, first = np.unique(place[order], return_index=True)
-        parity[at.astype(np.int64)] = np.bitwise_xor.reduceat(mixed(shingles[order]), first)
+        parity = np.bitwise_xor.reduceat(mixed(shingles[order]), first)
+        needed = most_apart(count + min(largest, count * 100 // percent), percent) + 1
+        if len(at) < needed:
+            filled = parity
+            parity = np.zeros(segments, dtype=np.uint64)
+            parity[at.astype(np.int64)] = filled
+            at, needed = np.arange(segments, dtype=np.uint64), segments
         with np.errstate(over="ignore"):
-            keys.append(mixed(parity + np.arange(segments, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band << 40)))
+            keys.append(mixed(parity[:needed] + at[:needed] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band << 40)))
     return np.concatenate(keys)
 
 
-def short_sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parity of the number of shingles that fall on each of SKETCH_BITS bits, as longs."""
-    parity = np.bincount((mixed(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+def parity_sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """Parity of the number of shingles that fall on each of so many bits, as longs."""
+    parity = np.bincount((mixed(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(parity.astype(bool)).view(np.int64)
 
 
+def whole_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A parity sketch with at least one bit for each shingle, its length a power of two."""
+    return parity_sketch(shingles, max(SKETCH_BITS, 1 << (len(shingles) - 1).bit_length()))
+
+
 def set_name(shingles: np.ndarray) -> int:
     """A 64-bit name that equal sets share."""
     both = np.array([shingles.sum(dtype=np.uint64), np.bitwise_xor.reduce(mixed(shingles))], dtype=np.uint64)
@@ -83,15 +100,21 @@ def set_name(shingles: np.ndarray) -> int:
 
 
 def _described(documents: DataFrame, words: int) -> DataFrame:
-    """Set size, name of the set and short sketch of every document."""
+    """Set size, name of the set, short and whole sketch of every document."""
+
+    def described(shingles: np.ndarray) -> tuple:
+        if not len(shingles):
+            return 0, None, None, None
+        return len(shingles), set_name(shingles), parity_sketch(shingles, SKETCH_BITS), whole_sketch(shingles)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), set_name(s), short_sketch(s)) if len(s) else (0, None, None) for s in each_set(batch.column("text"), words)]
-            columns = [pa.array(c, type=t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.list_(pa.int64())), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "size", "class", "sketch"])
+            rows = [described(s) for s in each_set(batch.column("text"), words)]
+            types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            columns = [pa.array(c, type=t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "size", "class", "sketch", "whole"])
 
-    return documents.mapInArrow(describe, "id long, size long, class long, sketch array<long>")
+    return documents.mapInArrow(describe, "id long, size long, class long, sketch array<long>, whole array<long>")
 
 
 def _segments(documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -124,13 +147,24 @@ def _shingled(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("text").mapInArrow(shingle, "class long, shingles array<long>")
 
 
+def _folded(sketch: Column) -> Column:
+    """The sketch of half the length: parities of bits that lie half a sketch apart are added."""
+    half = F.floor(F.size(sketch) / 2).cast("int")
+    return F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda low, high: low.bitwiseXOR(high))
+
+
 def _allowed(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sizes and short sketches leave room for a link."""
-    sides = [sketched.select(F.col("class").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("size", "sketch"))) for side in "ab"]
-    bits = F.zip_with("sketch_a", "sketch_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    """The pairs whose sizes and whole sketches leave room for a link."""
+    sides = [sketched.select(F.col("class").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("size", "whole"))) for side in "ab"]
+    # Sizes of linked sets differ by less than half, so their sketches by one fold at most.
+    near = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    longer = F.size("whole_a") - F.size("whole_b")
+    one = F.when(longer > 0, _folded(F.col("whole_a"))).otherwise(F.col("whole_a"))
+    other = F.when(longer < 0, _folded(F.col("whole_b"))).otherwise(F.col("whole_b"))
+    bits = F.zip_with(one, other, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
     apart = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
     room = F.floor((F.col("size_a") + F.col("size_b")) * (100 - percent) / (100 + percent))
-    return pairs.join(sides[0], "a").join(sides[1], "b").where(apart <= room).select("a", "b")
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(near & (apart <= room)).select("a", "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -192,7 +226,7 @@ def with_components(documents: DataFrame, words: int = WORDS, percent: int = PER
     """``id``, ``n_shingles`` and ``component`` of every row of ``id`` and ``text``.
 
     Two documents are linked when their sets of distinct word shingles have at
-    least ``percent`` per cent of their union in common; a component is named by
+    least ``percent`` per cent (over 50) of their union in common; a component is named by
     its smallest id. Texts without words, or null, are linked with nothing, and
     so are rows without an id, whose component is null. Rows that repeat an id
     count as one document with all their texts.
@@ -220,17 +254,19 @@ def with_components(documents: DataFrame, words: int = WORDS, percent: int = PER
     direct = direct.select(F.col("l.class").alias("a"), F.col("r.class").alias("b")).distinct()
 
     classes = checkpointed(named.groupBy("class").agg(F.min("id").alias("id")))
-    sketched = named.join(classes, ["class", "id"]).groupBy("class").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch"))
-    crowded = checkpointed(shared.where(F.col("sharing") > FEW).join(sketched, "class"))
-    pairs = checkpointed(_allowed(direct, sketched, percent).unionByName(_crowded_pairs(crowded, percent, across=False)).distinct())
+    sketched = named.join(classes, ["class", "id"]).groupBy("class").agg(*(F.first(c).alias(c) for c in ("size", "sketch", "whole")))
+    crowded = checkpointed(shared.where(F.col("sharing") > FEW).join(sketched.drop("whole"), "class"))
+    forest = checkpointed(_crowded_pairs(crowded, percent, across=False))
+    pairs = checkpointed(_allowed(direct.unionByName(forest).distinct(), sketched, percent))
     # Both ends of a pair that a later pass adds are in the forest already, so these sets serve both passes.
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
+    asked = pairs.unionByName(forest).select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
     sets = checkpointed(_shingled(documents.join(asked, "id"), words))
     links = checkpointed(_verified(pairs, sets, percent))
 
     known = components(links).withColumnRenamed("node", "class")
     grouped = crowded.join(known, "class", "left").withColumn("component", F.coalesce("component", "class"))
     apart = _crowded_pairs(grouped, percent, across=True).join(pairs, ["a", "b"], "left_anti")
+    apart = checkpointed(_allowed(apart, sketched, percent))
     linked = components(links.unionByName(_verified(apart, sets, percent))).withColumnRenamed("node", "class")
 
     # Components of classes were named by a class; documents name them by their smallest id.
