@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text that are hashed at once; a longer text is read in parts cut between words.
 PART_BYTES = 1 << 21
@@ -99,9 +100,15 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def each_set(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """The shingle set of each text in turn."""
-    hashes, ends = shingle_sets(texts, words)
-    start = 0
-    for end in ends.tolist():
-        yield hashes[start:end]
-        start = end
+    """The shingle set of each text in turn; about PART_BYTES of text are hashed at a time."""
+    sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        before = sizes[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(sizes, before + PART_BYTES, side="right")))
+        hashes, ends = shingle_sets(texts.slice(first, last - first), words)
+        start = 0
+        for end in ends.tolist():
+            yield hashes[start:end]
+            start = end
+        first = last
