@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from formline.llm.ngram_join import with_components
+from formline.llm.ngram_join import bands, segment_keys, with_components
 
 
 def _set(text: str | None, words: int) -> frozenset:
@@ -46,3 +47,16 @@ def test_equals_all_pairs(spark, words, percent):
 
 def test_empty_table(spark):
     assert with_components(spark.createDataFrame([], "id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_a_segment(percent):
+    pick = np.random.default_rng(3)
+    starts = bands(percent, 1 << 40)
+    for _ in range(3000):
+        size = int(pick.integers(1, 400))
+        dropped = int(pick.integers(0, size * (100 - percent) // 100 + 1))
+        added = (size - dropped) * 100 // percent - size  # as many as the link allows
+        hashes = pick.integers(0, 1 << 63, size + max(added, 0), dtype=np.uint64)
+        one, other = np.sort(hashes[:size]), np.sort(hashes[dropped:])
+        assert np.intersect1d(segment_keys(one, starts, percent), segment_keys(other, starts, percent)).size
