@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.functions.games import parse_game_date
-from formline.operators.dedup import latest_fetch
-from formline.session import checkpointed
+from formline.operators.dedup import FETCH_ORDER, latest_fetch
 
 SEASON_COLUMN = "season_id"
 
@@ -67,10 +66,15 @@ def land_seasons(
 
 
 def read_landed(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read the landed table back with the partition column first."""
+    """The landed table, one row per player-game, with the partition column first.
+
+    Merged deliveries lie beside the rows they supersede, possibly in another
+    season, so the latest fetch of each player-game is chosen here.
+    """
     df = spark.read.parquet(path)
-    order = columns or [SEASON_COLUMN] + [c for c in df.columns if c != SEASON_COLUMN]
-    return df.select(*order)
+    rows = df.select(SEASON_COLUMN, *[c for c in df.columns if c != SEASON_COLUMN])
+    latest = latest_fetch(rows, order=[c for c in FETCH_ORDER if c in df.columns])
+    return latest.select(*columns) if columns else latest
 
 
 def stamp_provenance(df: DataFrame, season: int, at, season_col: str = "batch_season", at_col: str = "batch_at") -> DataFrame:
@@ -83,37 +87,14 @@ def stamp_provenance(df: DataFrame, season: int, at, season_col: str = "batch_se
     )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def upsert_landed(spark: SparkSession, path: str, batch: DataFrame) -> None:
+def upsert_landed(path: str, batch: DataFrame) -> None:
     """Merge delivered rows into the landed table at ``path``, the latest fetch winning.
 
-    Only season partitions the batch touches are rewritten: the batch's own
-    seasons, and the seasons where stored rows share a player-game with the
-    batch. Those partitions are merged with the batch (the same latest-fetch
-    rule as landing), materialised in the checkpoint folder, and written back
-    with dynamic partition overwrite, whose output is staged and swapped in at
-    commit. Merging the same batch again leaves the table unchanged.
+    The rows are appended, and :func:`read_landed` chooses among the fetches of a
+    player-game. So a merge costs as much as its batch, a player-game may change
+    its season, and nothing stored is ever removed: a merge that was stopped
+    part-way is repaired by running it again, and a repeated one changes no
+    result. ``land_seasons(read_landed(spark, path), new_path)`` writes the table
+    without superseded rows.
     """
-    incoming = landed_rows(batch)
-    if not _table_exists(spark, path):
-        land_seasons(incoming, path)
-        return
-    stored = spark.read.parquet(path).select(*incoming.columns)
-    keys = incoming.select("player_id", "game_id").distinct()
-    touched = {
-        int(r[0])
-        for r in incoming.select(SEASON_COLUMN)
-        .unionByName(stored.join(keys, ["player_id", "game_id"], "left_semi").select(SEASON_COLUMN))
-        .distinct()
-        .collect()
-    }
-    if not touched:
-        return
-    old = stored.where(F.col(SEASON_COLUMN).isin(sorted(touched)))
-    merged = latest_fetch(old.unionByName(incoming))
-    land_seasons(checkpointed(merged), path)
+    landed_rows(batch).repartition(SEASON_COLUMN, "player_id").write.mode("append").partitionBy(SEASON_COLUMN).parquet(path)

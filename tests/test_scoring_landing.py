@@ -12,7 +12,7 @@ from formline.functions.scoring import (
     UnknownRulebookError, check_rulebooks, fantasy_points, fantasy_points_from_map, rulebook_weights,
 )
 from formline.operators.dedup import latest_fetch
-from formline.sources.landing import land_seasons, read_landed
+from formline.sources.landing import land_seasons, landed_rows, read_landed, upsert_landed
 
 STATS = "pts long, reb long, ast long, stl long, blk long, tov long, fg3m long"
 STANDARD = {"PTS": 1.0, "REB": 1.0, "AST": 1.0, "STL": 2.0, "BLK": 2.0, "TOV": 0.0, "FG3M": 1.0}
@@ -72,3 +72,16 @@ def test_land_seasons_replaces_only_delivered_seasons(spark):
     land_seasons(spark.createDataFrame([(2022, 1, 4, 1), (2023, 1, 5, 2)], schema), path, overwrite=False)
     got = sorted(tuple(r) for r in read_landed(spark, path).collect())
     assert got == [(2021, 1, 1, 5), (2022, 1, 3, 9), (2023, 1, 5, 2)]
+
+
+def test_merge_follows_a_game_to_another_season_and_survives_a_repeat(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landed"
+    schema = "season_id int, player_id long, game_id long, game_date string, scraped_at timestamp_ntz, pts long"
+    t1, t2 = dt.datetime(2024, 6, 1, 8), dt.datetime(2024, 6, 2, 8)
+    land_seasons(landed_rows(spark.createDataFrame([(2021, 1, 1, "2022-01-01", t1, 5), (2022, 1, 2, "2022-05-01", t1, 6)], schema)), path)
+    # The only row of season 2021 is delivered again under season 2022; an older fetch changes nothing.
+    late = spark.createDataFrame([(2022, 1, 1, "2022-01-01", t2, 7), (2022, 1, 2, "2022-05-01", dt.datetime(2024, 5, 1), 9)], schema)
+    for _ in range(2):
+        upsert_landed(path, late)
+        got = sorted(tuple(r) for r in read_landed(spark, path, ["season_id", "game_id", "pts"]).collect())
+        assert got == [(2022, 1, 7), (2022, 2, 6)]
