@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formline.functions.games import season_of
 from formline.functions.scoring import DEFAULT_RULEBOOK, fantasy_points, rulebook_weights
@@ -45,15 +44,15 @@ def team_date_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.game_logs(spark, tables_dir).select("team_abbreviation", "game_date").distinct()
 
 
-def golden(spark: SparkSession, tables_dir: str, rulebook: str = DEFAULT_RULEBOOK) -> DataFrame:
-    """The golden table under ``rulebook``."""
+def golden(
+    spark: SparkSession, tables_dir: str, rulebook: str = DEFAULT_RULEBOOK, path: str | None = None
+) -> DataFrame:
+    """The golden table stored at ``path``; without a path, built anew under ``rulebook``."""
+    if path is not None:
+        return spark.read.parquet(path)
     return golden_table(
         landed(spark, tables_dir),
         weights(spark, tables_dir, rulebook),
         size_probe=size_probe(spark, tables_dir),
         team_bound=team_date_bound(spark, tables_dir),
     )
-
-
-def nonnull_id(df: DataFrame) -> DataFrame:
-    return df.where(F.col("player_id").isNotNull())

@@ -21,17 +21,18 @@ from formline.operators.team import team_win_pct as win_pct
 from formline.plans.golden import golden_all_rulebooks
 from formline.session import fresh_path
 from formline.sources import tables
-from formline.sources.csv import csv_scan, csv_sink
+from formline.sources.csv import NULL_MARK, csv_scan, csv_sink
 from formline.sources.landing import land_seasons, landed_rows, read_landed
 
 
-def build_golden_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Golden table under the default rulebook, written to the shared folder and read back.
+def build_golden_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Golden table under the default rulebook, written to ``path`` and read back.
 
-    Scores, prior-games features and team form; later jobs and models read
-    the stored table instead of re-running the plan.
+    Scores, prior-games features and team form. Jobs that rate, train or predict
+    read the stored table when they are given its path as ``golden_path``. Without
+    a path, a new folder under the shared one is used.
     """
-    path = fresh_path(spark, "golden_table")
+    path = path or fresh_path(spark, "golden_table")
     common.golden(spark, tables_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -67,10 +68,18 @@ def score_by_rulebook(spark: SparkSession, tables_dir: str, names: list[str] | N
 
 
 def land_season_logs(
-    spark: SparkSession, tables_dir: str, seasons: list[int] | None = None, overwrite: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    seasons: list[int] | None = None,
+    overwrite: bool = True,
+    path: str | None = None,
 ) -> DataFrame:
-    """Land the delivered logs into a season-partitioned table and read it back."""
-    path = fresh_path(spark, "landed_logs")
+    """Land the delivered logs into the season-partitioned table at ``path`` and read it back.
+
+    Delivered seasons replace stored ones, or are skipped without ``overwrite``;
+    other stored seasons stay. Without a path, a new folder is used.
+    """
+    path = path or fresh_path(spark, "landed_logs")
     rows = landed_rows(tables.game_logs(spark, tables_dir), seasons)
     land_seasons(rows, path, overwrite=overwrite)
     cols = [f.name for f in tables.game_logs(spark, tables_dir).schema.fields]
@@ -203,12 +212,14 @@ def win_flag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.select("player_id", "game_id", "wl", win_flag("wl").alias("win_flag"))
 
 
-def export_golden_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the golden table as headed CSV (replacing earlier output) and read it back."""
-    golden = common.golden(spark, tables_dir)
-    path = fresh_path(spark, "golden_csv")
-    csv_sink(golden, path)
-    back = csv_scan(spark, path, schema=golden.schema)
+def export_golden_csv(
+    spark: SparkSession, tables_dir: str, path: str | None = None, golden_path: str | None = None
+) -> DataFrame:
+    """Write the golden table as headed CSV to ``path`` (replacing earlier output) and read it back."""
+    golden = common.golden(spark, tables_dir, path=golden_path)
+    path = path or fresh_path(spark, "golden_csv")
+    csv_sink(golden, path, null_value=NULL_MARK)
+    back = csv_scan(spark, path, schema=golden.schema, multiline=True, null_value=NULL_MARK)
     return back.select(
         "player_id", "player_name", "game_id", "game_date", "fantasy_pts", "fpts_3g_avg", "team_win_pct"
     )

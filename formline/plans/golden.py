@@ -89,7 +89,8 @@ def golden_from_features(
     # Both the player rows and the team records read the kept rows; storing
     # them once keeps the team branch from re-running the landing and the
     # per-player windows.
-    kept = checkpointed(feats.where(F.col("_games") >= F.lit(int(min_games))).drop("_games"))
+    needed = [c for c in feats.columns if c in (*GOLDEN_COLUMNS, "wl") or c.startswith("fpts_")]
+    kept = checkpointed(feats.where(F.col("_games") >= F.lit(int(min_games))).select(*needed))
     form = team_win_pct(distinct_team_games(kept))
     joined = attach_team_form(kept, form, bound=team_bound)
     out = joined.withColumn("is_back_to_back", is_back_to_back("days_rest")).where(

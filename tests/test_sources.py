@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import types as T
 
-from formline.sources.csv import NoMatchingFilesError, csv_scan, csv_sink, glob_scan
+from formline.sources.csv import NULL_MARK, NoMatchingFilesError, csv_scan, csv_sink, glob_scan
 from formline.sources.seasons import union_seasons
 
 SCHEMA = T.StructType(
@@ -52,3 +52,12 @@ def test_union_seasons_by_name(spark):
     b = spark.createDataFrame([(3,), (3,)], "x long")
     got = sorted(tuple(r) for r in union_seasons(a, b).collect())
     assert got == [(1, 2), (3, None), (3, None)]
+
+
+def test_csv_round_trip_keeps_empty_text_and_line_breaks(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
+    names = ["", None, "two\nlines", "two\r\nlines", ' "a", b ']
+    rows = [(i, name, None, i) for i, name in enumerate(names)]
+    csv_sink(spark.createDataFrame(rows, SCHEMA), path, null_value=NULL_MARK)
+    got = csv_scan(spark, path, schema=SCHEMA, multiline=True, null_value=NULL_MARK)
+    assert sorted(map(tuple, got.collect())) == rows
