@@ -72,7 +72,9 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = NEAREST) -> DataFrame
     widths = segment_widths(members.where("place = 1").count())
     index = checkpointed(distinct.withColumn("at", F.explode(_segments(F.col("code"), widths))).select("at.*", "code", "first", "members"))
 
-    waiting = checkpointed(queries.select("asked").distinct())
+    # A query has thousands of values to look up, so few queries make a large task.
+    tasks = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    waiting = checkpointed(queries.select("asked").distinct().repartition(tasks, "asked"))
     shells, radius = [], 0
     while not waiting.isEmpty() and len(widths) * radius <= BITS:
         low, high = len(widths) * radius, len(widths) * (radius + 1) - 1
@@ -86,7 +88,7 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = NEAREST) -> DataFrame
         for more in shells[1:]:
             found = found.unionByName(more)
         done = found.groupBy("asked").agg(F.sum("members").alias("members")).where(F.col("members") > k)
-        waiting = checkpointed(waiting.join(done, "asked", "left_anti"))
+        waiting = checkpointed(waiting.join(done, "asked", "left_anti").repartition(tasks, "asked"))
         radius += 1
     if not shells:
         return queries.select("query", F.col("query").alias("id"), F.lit(0).alias("distance"), F.lit(0).alias("rank")).limit(0)
