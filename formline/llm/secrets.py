@@ -206,21 +206,32 @@ def secret_tagger() -> LinearChain:
     return LinearChain.trained(labelled, 3)
 
 
+def _outside(text: str, tagged: Place, fixed: list[Span]) -> Iterator[Span]:
+    """The parts of a tagged secret that no fixed span covers, unless they hold only signs or white space."""
+    start, end = tagged
+    for s, _, e in [*fixed, (end, 0, end)]:
+        part = text[start : min(s, end)]
+        if any(map(str.isalnum, part)):
+            yield start + len(part) - len(part.lstrip()), 3, start + len(part.rstrip())
+        start = max(start, e)
+
+
 def secret_spans(text: str, tagger: LinearChain) -> list[Span]:
-    """All spans of a text in order; tagged ones that touch a fixed one are left to it."""
+    """All spans of a text in order; tagged ones leave out what a fixed one covers."""
     spans = fixed_spans(text)
-    found, code = [], None
+    found: list[Place] = []
+    code = None
     for run in token_runs(text):
-        if all(any(s < end and start < e for s, _, e in spans) for start, end in run):
+        if all(any(s <= start and end <= e for s, _, e in spans) for start, end in run):
             continue
         code = looks_like_code(text) if code is None else code
         labels = tagger.decode(tagger.scores([_features(text, token, code) for token in run]))
         for (start, end), label in zip(run, labels, strict=True):
             if label == BEGIN or (label == INSIDE and not found):
-                found.append((start, 3, end))
+                found.append((start, end))
             elif label == INSIDE:
-                found[-1] = (found[-1][0], 3, end)
-    return sorted(spans + [f for f in found if not any(s < f[2] and f[0] < e for s, _, e in spans)])
+                found[-1] = (found[-1][0], end)
+    return sorted(spans + [part for tagged in found for part in _outside(text, tagged, spans)])
 
 
 def with_secrets(texts: DataFrame, text: str = "text") -> DataFrame:
