@@ -26,8 +26,12 @@ LANE = (1 << 32) - 1
 COUNTER_BITS, COUNTER_GAP, COUNTER_LONGS = 20, 21, 21
 BITS = sum(1 << (COUNTER_GAP * i) for i in range(3))
 KEPT = sum(((1 << COUNTER_BITS) - 1) << (COUNTER_GAP * i) for i in range(3))
-#: Words in a run; runs start with the paragraph and do not overlap.
-RUN = r"(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]*){1,4}"
+#: A run ends after a word whose last byte is one of these, about every fourth, so that runs line up again after an edit.
+LAST = "".join(rf"\x{byte:02X}" for byte in range(33, 256) if byte * 37 % 64 < 16)
+#: Words in a run where no such word comes.
+LONGEST_RUN = 32
+WHITE = r"\x20\x09-\x0D"
+RUN = rf"(?:[^{WHITE}]++(?<![{LAST}])[{WHITE}]++){{0,{LONGEST_RUN - 1}}}[^{WHITE}]++[{WHITE}]*+"
 
 
 def _added(left: Column, right: Column, mask: int) -> Column:
@@ -60,7 +64,9 @@ def fingerprint(text: Column) -> Column:
     written = F.filter(paragraphs, lambda p: p != "")
     zero = F.array(*[F.lit(0).cast("long")] * (2 * IDENTITY_HASHES))
     identity = F.aggregate(written, zero, lambda total, p: _added(total, paragraph_identity(p), LANE))
-    runs = F.flatten(F.transform(written, lambda p: F.regexp_extract_all(p, F.lit(RUN), F.lit(0))))
+    # One character for each byte, so that words of any script end in one of few signs.
+    as_bytes = lambda p: F.decode(p.cast("binary"), "ISO-8859-1")
+    runs = F.flatten(F.transform(written, lambda p: F.regexp_extract_all(as_bytes(p), F.lit(RUN), F.lit(0))))
     hashes = F.transform(runs, lambda run: F.xxhash64(run).bitwiseOR(F.lit(1)))
     counters = F.aggregate(hashes, F.array(*[F.lit(0).cast("long")] * COUNTER_LONGS), _counted)
     return F.struct(identity.alias("identity"), counters.alias("likeness"))

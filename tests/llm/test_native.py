@@ -50,6 +50,17 @@ def test_fingerprints_add_up(spark):
     assert row.order and row.back and row.empty and row.same == 1.0 and row.other < 0.6
 
 
+def test_likeness_survives_an_inserted_word(spark):
+    pick = np.random.default_rng(4)
+    rows = []
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя"):
+        words = ["".join(pick.choice(list(letters), 5)) for _ in range(400)]
+        rows.append((" ".join(words), " ".join([*words[:2], "new", *words[2:]]), " ".join(words[1:])))
+    prints = spark.createDataFrame(rows, "a string, b string, c string").select(*(fingerprints.fingerprint(F.col(c)).alias(c) for c in "abc"))
+    for row in prints.select(*(fingerprints.likeness(F.col("a"), F.col(c)).alias(c) for c in "bc")).collect():
+        assert min(row) > 0.8
+
+
 def test_search_equals_brute_force(spark):
     codes = np.random.default_rng(1).integers(0, 1 << 62, 300).tolist()
     codes[10:40] = [codes[0]] * 30
