@@ -242,7 +242,8 @@ def with_components(documents: DataFrame, words: int = WORDS, percent: int = PER
         {
             "sharing": F.count("*").over(sharing),
             "place": F.row_number().over(sharing.orderBy("class")),
-            "members": F.struct(F.sum(F.shiftrightunsigned(name, 34)).over(sharing), F.bit_xor(name).over(sharing)),
+            # A class can be listed more than once, which would cancel out in an xor but not in sums.
+            "members": F.struct(F.sum(F.shiftrightunsigned(name, 34)).over(sharing), F.sum(name.bitwiseAND(F.lit((1 << 34) - 1))).over(sharing)),
         }
     )
     listed = checkpointed(placed.where("sharing > 1"))

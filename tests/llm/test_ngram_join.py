@@ -45,6 +45,15 @@ def test_equals_all_pairs(spark, words, percent):
     assert {r.id: (r.n_shingles, r.component) for r in found} == _all_pairs(rows, words, percent)
 
 
+def test_repeated_pairs_are_told_apart(spark):
+    # The hashes of these two pairs agree in the sum of their upper bits, and every text comes twice.
+    near = lambda name: [" ".join(f"{name}x{i}" for i in range(words)) for words in (12, 13)]
+    texts = [*near(21880), *near(113007)] * 2
+    documents = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 4), "id long, text string")
+    found = {r.id: r.component for r in with_components(documents).collect()}
+    assert found == {0: 0, 1: 0, 2: 2, 3: 2, 4: 0, 5: 0, 6: 2, 7: 2}
+
+
 def test_empty_table(spark):
     assert with_components(spark.createDataFrame([], "id long, text string")).count() == 0
 
