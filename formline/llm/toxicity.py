@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 #: Letters of a subsequence, the widest stretch they may lie in, and the price of a gap.
 LETTERS, STRETCH, GAP = 3, 6, 0.6
-#: Words are compared by this many characters from either end.
+#: Longer words are compared in windows.
 LONGEST = 40
+#: Widths and steps of the windows: wide ones for insults with gaps, narrow ones in which a plain insult stands out.
+WINDOWS = ((LONGEST, LONGEST // 2), (10, 2))
 #: Landmark words.
 LANDMARKS = 600
 #: Labelled texts of each label that are learned from, and the longest such text.
@@ -38,12 +40,20 @@ KNOWN_WORDS = 1 << 18
 
 SYMBOLS = 64
 _SPELLED_OUT = re.compile(r"(?<!\S)\w(?:[ .*_-]\w){2,}(?!\S)")
+_JOINT = re.compile(r"[\W_]+")
 _LOOK_ALIKE = str.maketrans("013457@$", "oieastas")
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case words; a word spelled letter by letter counts as one."""
-    return _SPELLED_OUT.sub(lambda m: m[0][::2], text).lower().split()
+    """Lower-case words; one spelled letter by letter counts as one, and a long one as its parts and windows."""
+    words = []
+    for word in _SPELLED_OUT.sub(lambda m: m[0][::2], text).lower().split():
+        if len(word) <= LONGEST:
+            words.append(word)
+        else:
+            words += [part for part in _JOINT.split(word) if 0 < len(part) <= LONGEST]
+            words += [word[i : i + width] for width, step in WINDOWS for i in range(0, len(word) - width + step, step)]
+    return words
 
 
 def _symbols(words: Sequence[str]) -> np.ndarray:
@@ -79,8 +89,7 @@ def subsequences(words: Sequence[str]) -> Iterator[tuple[list[int], np.ndarray,
 
 
 def _trim(word: str) -> str:
-    word = word.strip(".,;:!?\"'()[]|").translate(_LOOK_ALIKE) or "."
-    return word if len(word) <= LONGEST else word[: LONGEST // 2] + word[-LONGEST // 2 :]
+    return word.strip(".,;:!?\"'()[]|").translate(_LOOK_ALIKE) or "."
 
 
 @dataclass
