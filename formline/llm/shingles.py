@@ -46,6 +46,22 @@ def _part_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return starts, mixed((sums[ends] - sums[starts]) * _BACK[starts] + (ends - starts).astype(np.uint64))
 
 
+def _long_word(data: np.ndarray) -> tuple[int, np.ndarray]:
+    """Length and hash of the word that ``data`` begins with, read in parts."""
+    length, total = 0, np.uint64(0)
+    while length < len(data):
+        part = data[length : length + PART_BYTES]
+        white = np.flatnonzero(_WHITE[part])
+        letters = part[: white[0]] if len(white) else part
+        with np.errstate(over="ignore"):
+            total += np.sum(_CODES[_UPPER[letters]] * _FORTH[: len(letters)], dtype=np.uint64) * np.uint64(pow(int(_FACTOR), length, 1 << 64))
+        length += len(letters)
+        if len(white):
+            break
+    with np.errstate(over="ignore"):
+        return length, mixed(np.array([total], dtype=np.uint64) + np.uint64(length))
+
+
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every word in a buffer of UTF-8 text; A-Z count as a-z."""
     found, start = [], 0
@@ -53,7 +69,12 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         end = min(start + PART_BYTES, len(data))
         if end < len(data):
             white = np.flatnonzero(_WHITE[data[start:end]])
-            end = start + int(white[-1]) + 1 if len(white) else end
+            if not len(white):
+                length, value = _long_word(data[start:])
+                found.append((np.array([start]), value))
+                start += length
+                continue
+            end = start + int(white[-1]) + 1
         places, hashes = _part_words(data[start:end])
         found.append((places + start, hashes))
         start = end
@@ -66,7 +87,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, ascending, as one array with each text's end.
 
     A text with fewer words than a shingle has its whole sequence as one; a text
-    without words, or null, has none. Words longer than PART_BYTES count in parts.
+    without words, or null, has none.
     """
     texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
     _, offsets, data = texts.buffers()
@@ -99,16 +120,22 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return total[fresh], np.cumsum(np.bincount(owner[fresh], minlength=len(texts)))
 
 
-def each_set(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """The shingle set of each text in turn; about PART_BYTES of text are hashed at a time."""
+def each_part(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in turn, about PART_BYTES of them at a time."""
     sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
     while first < len(texts):
         before = sizes[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(sizes, before + PART_BYTES, side="right")))
-        hashes, ends = shingle_sets(texts.slice(first, last - first), words)
+        yield texts.slice(first, last - first)
+        first = last
+
+
+def each_set(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """The shingle set of each text in turn."""
+    for part in each_part(texts):
+        hashes, ends = shingle_sets(part, words)
         start = 0
         for end in ends.tolist():
             yield hashes[start:end]
             start = end
-        first = last
