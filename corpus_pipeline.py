@@ -19,12 +19,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles; the smallest id stays."""
-    linked = ngram_join.with_components(docs.select(F.col("doc_id").alias("id"), "text"), words=5, percent=80)
-    first = linked.where("id = component").select(F.col("id").alias("doc_id")).distinct()
-    repeated = Window.partitionBy("doc_id").orderBy("text")
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("_copy", F.row_number().over(repeated)).where("_copy = 1")
-    return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    """One document of each group that shares 80 % of its five-word shingles.
+
+    Rows are told apart by their place in the files that ``docs`` was read from, so
+    different texts under one doc_id all stay.
+    """
+    place = F.xxhash64("_metadata.file_path").bitwiseXOR(F.col("_metadata.row_index"))
+    placed = docs.select("*", place.alias("_place"))
+    linked = ngram_join.with_components(placed.select(F.col("_place").alias("id"), "text"), words=5, percent=80)
+    first = linked.where("id = component").select(F.col("id").alias("_place"))
+    return placed.join(first, "_place", "left_semi").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,13 +39,17 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix of sources: a document once for every epoch that takes it, the one on a cut with its first words."""
-    mixed = mixing.mixed(docs.withColumn("size", mixing.word_count(F.col("text"))))
+    # The document travels in one column, so that none of its own clashes with those of the mix.
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.struct("*").alias("_document"))
+    mixed = mixing.mixed(sized)
     left = F.col("taken") - (F.col("_epoch") - 1) * F.col("size")
     epochs = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
-    words = F.regexp_extract_all("text", F.lit(f"[{mixing.SPACES}]*[^{mixing.SPACES}]+"), F.lit(0))
-    text = F.when(left >= F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(words, F.lit(1), left.cast("int")), ""))
-    taken = mixed.where("taken > 0").withColumn("_epoch", F.explode(epochs)).withColumn("text", text)
-    return taken.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    whole = F.col("_document.text")
+    words = F.regexp_extract_all(whole, F.lit(f"[{mixing.SPACES}]*[^{mixing.SPACES}]+"), F.lit(0))
+    text = F.when(left >= F.col("size"), whole).otherwise(F.array_join(F.slice(words, F.lit(1), left.cast("int")), ""))
+    taken = mixed.where("taken > 0").withColumn("_epoch", F.explode(epochs)).select("_document.*", text.alias("_text"))
+    changed = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast(docs.schema["n_chars"].dataType)}
+    return taken.withColumns(changed).select(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -214,12 +214,24 @@ def trained(texts: Iterable[str], toxic: Sequence[int]) -> ToxicityModel:
     return model
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> pd.DataFrame:
+def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> DataFrame:
     """Up to ``limit`` texts of each label, chosen by a hash of their ids; overlong texts are left out."""
     order = F.xxhash64("id")
     sides = [labels.where(F.col("toxic") == side).select("id", "toxic").distinct().orderBy(order, "id").limit(limit) for side in (0, 1)]
     chosen = documents.where(F.char_length("text") <= SAMPLE_CHARS).join(F.broadcast(sides[0].unionByName(sides[1])), "id")
-    return chosen.select("id", "text", "toxic").toPandas().sort_values(["id", "text"], kind="stable")
+    return chosen.select("id", "text", "toxic")
+
+
+def trained_on(sample: DataFrame) -> ToxicityModel:
+    """Learn from a bounded sample in one task; the driver only receives the model."""
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        texts = pd.concat([pd.DataFrame({"id": [], "text": [], "toxic": []}), *batches]).sort_values(["id", "text"], kind="stable")
+        model = trained(texts["text"], texts["toxic"].astype(int))
+        yield pd.DataFrame({"table": [model.table.tobytes()], "bias": [model.bias], "scale": [model.scale.tolist()]})
+
+    row = sample.repartition(1).mapInPandas(learn, "table binary, bias double, scale array<double>").first()
+    return ToxicityModel(np.frombuffer(row["table"]), row["bias"], np.array(row["scale"]))
 
 
 def with_toxicity(texts: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -242,8 +254,7 @@ def held_out(key: str) -> Column:
 def document_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model learned from the labelled documents that are not held out."""
     named = labels.select(F.col("doc_id").alias("id"), "toxic").where(~held_out("id"))
-    sample = labelled_sample(documents.select(F.col("doc_id").alias("id"), "text"), named)
-    return trained(sample["text"], sample["toxic"])
+    return trained_on(labelled_sample(documents.select(F.col("doc_id").alias("id"), "text"), named))
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
