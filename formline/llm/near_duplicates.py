@@ -14,7 +14,8 @@ registers lose a link at 80 % with a chance of 5e-8, and closer ones more rarely
 A band that many documents share does not give all its pairs. First each of its
 documents is compared with one of them. Where that leaves a band in several
 components, only the documents outside its largest component are compared with the
-rest.
+rest: first each with the closest one, which joins most of them, then with all that
+still lie in other components.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ BASE, REACH = 1.001, 20.0
 #: A candidate is dropped when the asked similarity is less likely than the likeliest by this factor's logarithm.
 DOUBT = 20.0
 #: Documents of a band that are still paired directly, and those that a task compares at once.
-FEW, BLOCK = 32, 4096
+FEW, BLOCK = 8, 2048
 
 
 def sketches(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -178,9 +179,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: i
     return checkpointed(pairs.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long").distinct())
 
 
-def _crowded_pairs(members: DataFrame, percent: int) -> DataFrame:
+def _crowded_pairs(members: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Plausible pairs of different components in bands that many share, from blocks of their members.
 
+    With ``closest``, each document outside the largest component gives one pair at most.
+
     ``members`` has ``key``, ``node``, ``component``, ``minor`` (outside the band's
     largest component), ``n`` and ``n_minor``, ``size`` and ``registers``.
     """
@@ -194,8 +197,10 @@ def _crowded_pairs(members: DataFrame, percent: int) -> DataFrame:
         for at in np.flatnonzero(asks):
             other = held[groups[held] != groups[at]]
             larger, smaller = (registers[other] > registers[at]).sum(axis=1), (registers[other] < registers[at]).sum(axis=1)
-            near = other[plausible(larger, smaller, sizes[other], np.full(len(other), sizes[at]), percent)]
-            found += [(min(ids[at], i), max(ids[at], i)) for i in ids[near]]
+            near = np.flatnonzero(plausible(larger, smaller, sizes[other], np.full(len(other), sizes[at]), percent))
+            if closest and len(near):
+                near = near[[(larger + smaller)[near].argmin()]]
+            found += [(min(ids[at], i), max(ids[at], i)) for i in ids[other[near]]]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     def dealt(rows: DataFrame, asks: bool) -> DataFrame:
@@ -210,7 +215,7 @@ def _crowded_pairs(members: DataFrame, percent: int) -> DataFrame:
     return both.groupBy("key", "asking", "asked").applyInPandas(search, "a long, b long").distinct()
 
 
-def _across(shared: DataFrame, known: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _across(shared: DataFrame, known: DataFrame, sets: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Plausible pairs of documents that share a band but lie in different components so far."""
     placed = shared.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("part"))
@@ -220,12 +225,14 @@ def _across(shared: DataFrame, known: DataFrame, sets: DataFrame, percent: int)
     counts = {"n_minor": F.col("n") - F.col("major.part"), "minor": minor}
     members = checkpointed(placed.select("key", "node", "component").join(open_keys, "key").withColumns(counts).drop("major"))
 
+    crowded = _crowded_pairs(members.where(F.col("n") > FEW).join(sets, "node"), percent, closest)
+    if closest:
+        return crowded
     few = members.where(F.col("n") <= FEW)
     asking = few.where("minor").select("key", F.col("node").alias("l"), F.col("component").alias("of_l"))
     direct = asking.join(few.select("key", F.col("node").alias("r"), F.col("component").alias("of_r")), "key").where("of_l <> of_r")
     direct = direct.select(F.least("l", "r").alias("a"), F.greatest("l", "r").alias("b")).distinct()
-    crowded = members.where(F.col("n") > FEW).join(sets, "node")
-    return _plausible_pairs(direct, sets, percent).unionByName(_crowded_pairs(crowded, percent)).distinct()
+    return _plausible_pairs(direct, sets, percent).unionByName(crowded).distinct()
 
 
 def with_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -249,9 +256,12 @@ def with_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCENT
     shared = checkpointed(bands.join(leaders.select("key", "leader"), "key"))
     led = shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = _confirmed(checkpointed(_plausible_pairs(led, sets, percent)), sets, documents, words, percent)
-    others = _across(shared.select("key", "node"), components(links), sets, percent).join(led, ["a", "b"], "left_anti")
-    more = _confirmed(checkpointed(others), sets, documents, words, percent)
-    linked = components(links.unionByName(more))
+    tested, linked = led, components(links)
+    for closest in (True, False):
+        others = _across(shared.select("key", "node"), linked, sets, percent, closest)
+        others = checkpointed(others.join(tested, ["a", "b"], "left_anti"))
+        links = links.unionByName(_confirmed(others, sets, documents, words, percent))
+        tested, linked = tested.unionByName(others), components(links)
 
     grouped = nodes.join(linked, "node", "left").select("name", "low", F.coalesce("component", "node").alias("group"))
     smallest = grouped.groupBy("group").agg(F.min("low").alias("component"))
