@@ -40,7 +40,7 @@ INSIDE = 50
 #: Phrases that a language's report lists.
 TOP = 2000
 #: Text that one shard holds, in bytes; a longer text is a shard of its own.
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 20
 #: Parts in which a language's phrases are ranked first.
 PARTS = 64
 
@@ -184,9 +184,10 @@ def _counted(shards: DataFrame, length: int, tables: list[np.ndarray]) -> DataFr
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, words, *orders in zip(*(batch.column(c) for c in ("lang", "words", "before", "after")), strict=True):
+            for lang, words, *orders in zip(*batch.columns, strict=True):
                 lang, words = lang.as_py(), words.as_py()
-                index = Index(pa.array(words.split(" ")), *(np.frombuffer(order.as_buffer(), dtype=np.int32) for order in orders))
+                before, after = (np.frombuffer(order.as_buffer(), dtype=np.int32) for order in (*orders, *orders)[:2])
+                index = Index(pa.array(words.split(" ")), before, after)
                 phrases = single_words(index)
                 if length > 1:
                     hashes = word_hashes(np.frombuffer(words.encode(), dtype=np.uint8))[1]
@@ -203,7 +204,9 @@ def _counted(shards: DataFrame, length: int, tables: list[np.ndarray]) -> DataFr
                     columns = {"lang": pa.array([lang] * len(spelled)), "phrase": spelled, "n": pa.array(phrases.count[some], pa.int64())}
                     yield pa.RecordBatch.from_pydict(columns)
 
-    return shards.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # Words and pairs only grow to the left, so their passes leave the other order unread.
+    read = shards.select("lang", "words", "before", *(["after"] if length > 2 else []))
+    return read.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _table(phrases: DataFrame, length: int) -> np.ndarray:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are hashed at once; a longer text is read in parts cut between words.
-PART_BYTES = 1 << 21
+PART_BYTES = 1 << 19
 
 _UPPER = np.arange(256, dtype=np.uint8)
 _UPPER[ord("A") : ord("Z") + 1] += 32
