@@ -8,15 +8,19 @@ from formline.functions.games import season_of
 from formline.functions.scoring import DEFAULT_RULEBOOK, fantasy_points, rulebook_weights
 from formline.plans.golden import golden_table
 from formline.sources import tables
-from formline.sources.landing import landed_rows
+from formline.sources.landing import landed_rows, stored_rows
 
 
-def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landed(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Game logs as landed: one row per player-game, latest fetch, ``game_date`` a date.
 
-    Every column takes part in the choice between exactly tied fetches, so all
+    Reads the landed table stored at ``path``, and of it only the columns that the
+    caller uses; without a path, the delivered logs are landed on the way. There
+    every column takes part in the choice between exactly tied fetches, so all
     jobs agree on which fetch of a player-game was landed.
     """
+    if path is not None:
+        return stored_rows(spark, path)
     return landed_rows(tables.game_logs(spark, tables_dir))
 
 
@@ -24,11 +28,11 @@ def weights(spark: SparkSession, tables_dir: str, name: str = DEFAULT_RULEBOOK)
     return rulebook_weights(tables.rulebooks(spark, tables_dir), name)
 
 
-def scored(spark: SparkSession, tables_dir: str, rulebook: str = DEFAULT_RULEBOOK) -> DataFrame:
+def scored(spark: SparkSession, tables_dir: str, rulebook: str = DEFAULT_RULEBOOK, path: str | None = None) -> DataFrame:
     """Landed rows with ``fantasy_pts`` and calendar ``season``."""
     w = weights(spark, tables_dir, rulebook)
     return (
-        landed(spark, tables_dir)
+        landed(spark, tables_dir, path)
         .withColumn("fantasy_pts", fantasy_points(w))
         .withColumn("season", season_of("game_date"))
     )
@@ -45,13 +49,17 @@ def team_date_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def golden(
-    spark: SparkSession, tables_dir: str, rulebook: str = DEFAULT_RULEBOOK, path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    rulebook: str = DEFAULT_RULEBOOK,
+    path: str | None = None,
+    landed_path: str | None = None,
 ) -> DataFrame:
-    """The golden table stored at ``path``; without a path, built anew under ``rulebook``."""
+    """The golden table stored at ``path``; without a path, built anew under ``rulebook`` from landed rows."""
     if path is not None:
         return spark.read.parquet(path)
     return golden_table(
-        landed(spark, tables_dir),
+        landed(spark, tables_dir, landed_path),
         weights(spark, tables_dir, rulebook),
         size_probe=size_probe(spark, tables_dir),
         team_bound=team_date_bound(spark, tables_dir),

@@ -18,14 +18,17 @@ from formline.operators.sequence import PriorSpec, add_prior_features
 from formline.operators.team import attach_team_form as attach_form
 from formline.operators.team import distinct_team_games as team_games
 from formline.operators.team import team_win_pct as win_pct
-from formline.plans.golden import golden_all_rulebooks
-from formline.session import fresh_path
+from formline.plans.golden import golden_all_rulebooks, golden_from_scored
+from formline.plans.opponents import opponent_strength
+from formline.session import checkpointed, fresh_path
 from formline.sources import tables
 from formline.sources.csv import NULL_MARK, csv_scan, csv_sink
 from formline.sources.landing import land_seasons, landed_rows, read_landed
 
 
-def build_golden_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+def build_golden_table(
+    spark: SparkSession, tables_dir: str, path: str | None = None, landed_path: str | None = None
+) -> DataFrame:
     """Golden table under the default rulebook, written to ``path`` and read back.
 
     Scores, prior-games features and team form. Jobs that rate, train or predict
@@ -33,7 +36,7 @@ def build_golden_table(spark: SparkSession, tables_dir: str, path: str | None =
     a path, a new folder under the shared one is used.
     """
     path = path or fresh_path(spark, "golden_table")
-    common.golden(spark, tables_dir).write.mode("overwrite").parquet(path)
+    common.golden(spark, tables_dir, landed_path=landed_path).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -93,62 +96,62 @@ def min_games_filter(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
     return rows.join(counts, "player_id", "left_semi")
 
 
-def days_rest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def days_rest(spark: SparkSession, tables_dir: str, landed_path: str | None = None) -> DataFrame:
     """Days since each player's previous landed game (7 for the first), and the back-to-back flag."""
     spec = PriorSpec(value=None, season=None, rest_col="days_rest")
-    out = add_prior_features(common.landed(spark, tables_dir), spec, size_probe=common.size_probe(spark, tables_dir))
+    out = add_prior_features(common.landed(spark, tables_dir, landed_path), spec, size_probe=common.size_probe(spark, tables_dir))
     return out.select("player_id", "game_id", "days_rest", is_back_to_back("days_rest").alias("is_back_to_back"))
 
 
-def _scored_features(spark: SparkSession, tables_dir: str, spec: PriorSpec) -> DataFrame:
-    return add_prior_features(common.scored(spark, tables_dir), spec, size_probe=common.size_probe(spark, tables_dir))
+def _scored_features(spark: SparkSession, tables_dir: str, spec: PriorSpec, landed_path: str | None) -> DataFrame:
+    return add_prior_features(common.scored(spark, tables_dir, path=landed_path), spec, size_probe=common.size_probe(spark, tables_dir))
 
 
-def rolling_mean_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rolling_mean_prior(spark: SparkSession, tables_dir: str, landed_path: str | None = None) -> DataFrame:
     """Mean score of up to 3 and up to 10 earlier games per player, crossing seasons."""
     spec = PriorSpec(season=None, rolling={3: "fpts_3g_avg", 10: "fpts_10g_avg"})
-    return _scored_features(spark, tables_dir, spec).select("player_id", "game_id", "fpts_3g_avg", "fpts_10g_avg")
+    return _scored_features(spark, tables_dir, spec, landed_path).select("player_id", "game_id", "fpts_3g_avg", "fpts_10g_avg")
 
 
-def season_mean_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
+def season_mean_prior(spark: SparkSession, tables_dir: str, landed_path: str | None = None) -> DataFrame:
     """Mean score of the player's earlier games in the same calendar season."""
     spec = PriorSpec(season_col="fpts_season_avg")
-    return _scored_features(spark, tables_dir, spec).select("player_id", "game_id", "season", "fpts_season_avg")
+    return _scored_features(spark, tables_dir, spec, landed_path).select("player_id", "game_id", "season", "fpts_season_avg")
 
 
-def history_mean_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
+def history_mean_prior(spark: SparkSession, tables_dir: str, landed_path: str | None = None) -> DataFrame:
     """Mean score of all the player's earlier games, with no season reset."""
     spec = PriorSpec(season=None, history_col="history_avg")
-    return _scored_features(spark, tables_dir, spec).select("player_id", "game_id", "history_avg")
+    return _scored_features(spark, tables_dir, spec, landed_path).select("player_id", "game_id", "history_avg")
 
 
-def last_game(spark: SparkSession, tables_dir: str) -> DataFrame:
+def last_game(spark: SparkSession, tables_dir: str, landed_path: str | None = None) -> DataFrame:
     """The player's previous score, crossing seasons."""
     spec = PriorSpec(season=None, last_col="last_score")
-    return _scored_features(spark, tables_dir, spec).select("player_id", "game_id", "last_score")
+    return _scored_features(spark, tables_dir, spec, landed_path).select("player_id", "game_id", "last_score")
 
 
-def distinct_team_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_team_games(spark: SparkSession, tables_dir: str, landed_path: str | None = None) -> DataFrame:
     """Distinct team results per date and season from landed rows."""
-    return team_games(common.landed(spark, tables_dir))
+    return team_games(common.landed(spark, tables_dir, landed_path))
 
 
-def team_win_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
+def team_win_pct(spark: SparkSession, tables_dir: str, landed_path: str | None = None) -> DataFrame:
     """Each team's share of earlier same-season games won, per team and date."""
-    return win_pct(team_games(common.landed(spark, tables_dir)))
+    return win_pct(team_games(common.landed(spark, tables_dir, landed_path)))
 
 
-def attach_team_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+def attach_team_form(spark: SparkSession, tables_dir: str, landed_path: str | None = None) -> DataFrame:
     """Every landed row with its team's prior same-season win rate."""
-    rows = common.landed(spark, tables_dir)
+    rows = common.landed(spark, tables_dir, landed_path)
     form = win_pct(team_games(rows))
     out = attach_form(rows, form, bound=common.team_date_bound(spark, tables_dir))
     return out.select("player_id", "game_id", "team_abbreviation", "game_date", "team_win_pct")
 
 
-def games_per_player(spark: SparkSession, tables_dir: str) -> DataFrame:
+def games_per_player(spark: SparkSession, tables_dir: str, landed_path: str | None = None) -> DataFrame:
     """Landed games per player over all seasons."""
-    return common.landed(spark, tables_dir).groupBy("player_id").agg(F.count(F.lit(1)).alias("games"))
+    return common.landed(spark, tables_dir, landed_path).groupBy("player_id").agg(F.count(F.lit(1)).alias("games"))
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,9 +174,17 @@ def chronological_order(spark: SparkSession, tables_dir: str, limit: int | None
     return ordered.limit(limit) if limit is not None else ordered
 
 
-def top_performances(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def opponent_strength_features(spark: SparkSession, tables_dir: str, landed_path: str | None = None) -> DataFrame:
+    """Every golden row's opponent: points it allowed and games it won before that game."""
+    columns = ["player_id", "player_name", "team_abbreviation", "game_id", "game_date", "season_id", "season", "matchup", "wl", "fantasy_pts"]
+    # Stored once: the golden table, the points allowed and the team records all read these rows.
+    scored = checkpointed(common.scored(spark, tables_dir, path=landed_path).select(*columns))
+    return opponent_strength(golden_from_scored(scored), scored)
+
+
+def top_performances(spark: SparkSession, tables_dir: str, k: int = 10, landed_path: str | None = None) -> DataFrame:
     """The ``k`` highest single-game scores with name, date and matchup, ranked 1..k."""
-    rows = common.scored(spark, tables_dir).where(F.col("fantasy_pts").isNotNull())
+    rows = common.scored(spark, tables_dir, path=landed_path).where(F.col("fantasy_pts").isNotNull())
     top = rows.orderBy(
         F.col("fantasy_pts").desc(), F.col("game_date").asc(), F.col("player_id").asc(), F.col("game_id").asc()
     ).limit(k)
@@ -191,9 +202,9 @@ def parse_game_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.select("player_id", "game_id", d.alias("game_date"), season_of(d).alias("season"), "season_id")
 
 
-def season_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def season_of_job(spark: SparkSession, tables_dir: str, landed_path: str | None = None) -> DataFrame:
     """Calendar season of each landed game beside its landing season id."""
-    rows = common.landed(spark, tables_dir)
+    rows = common.landed(spark, tables_dir, landed_path)
     season = season_of("game_date")
     return rows.select(
         "player_id", "game_id", "season_id", season.alias("season"), (season != F.col("season_id")).alias("mismatch")

@@ -12,22 +12,24 @@ from formline.functions.text import trim_names as trim
 from formline.jobs import common
 from formline.operators.matching import best_matches
 from formline.plans import league as league_plan
-from formline.plans import linking, pages
+from formline.plans import linking, pages, second_league
 from formline.session import fresh_path
 from formline.sources import tables
 from formline.sources.html import html_tables as tables_of
+from formline.sources.html import table_cells
 
 
-def _write_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = fresh_path(spark, name)
+def _write_read(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Store ``df`` at ``path``, or in a new folder, and read it back."""
+    path = path or fresh_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def normalize_league_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed league stats in the standard layout, written as a table and read back."""
+def normalize_league_stats(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Landed league stats in the standard layout, written to ``path`` and read back."""
     out = league_plan.normalize_league_stats(tables.league_stats(spark, tables_dir))
-    return _write_read(spark, out, "league_stats_normalized")
+    return _write_read(spark, out, "league_stats_normalized", path)
 
 
 def rename_league_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,6 +64,11 @@ def html_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables_of(tables.stat_pages(spark, tables_dir)).select("page_id", "table_index", "header", "rows", "n_rows")
 
 
+def page_table_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table of every stored page as a full grid, with cells that span rows or columns repeated."""
+    return table_cells(tables.stat_pages(spark, tables_dir))
+
+
 def select_stats_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page's player stats table."""
     return pages.select_stats_table(tables_of(tables.stat_pages(spark, tables_dir)))
@@ -158,18 +165,15 @@ def confidence_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best.select("source_name", F.col("player_name").alias("best_name"), "match_score", "accepted")
 
 
-def link_player_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The crosswalk from second-league names to first-league ids, written as a table.
+def link_player_names(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The crosswalk from second-league names to first-league ids, written to ``path`` and read back.
 
-    Names left unlinked are written beside it with their best candidate.
+    ``unmatched_names`` lists the names it leaves unlinked, with their best candidate.
     """
     league = tables.league_stats(spark, tables_dir)
     logs = tables.game_logs(spark, tables_dir)
     overrides = tables.name_overrides(spark, tables_dir)
-    crosswalk, report = linking.player_map_with_report(league, logs, overrides)
-    crosswalk = _write_read(spark, crosswalk, "player_map")
-    _write_read(spark, report, "player_map_unmatched")
-    return crosswalk
+    return _write_read(spark, linking.player_map(league, logs, overrides), "player_map", path)
 
 
 def match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,6 +223,16 @@ def cross_league_comparison(spark: SparkSession, tables_dir: str, season: int =
     )
 
 
+def golden_with_second_league(
+    spark: SparkSession, tables_dir: str, golden_path: str | None = None, crosswalk_path: str | None = None
+) -> DataFrame:
+    """Every golden row with the player's second-league scoring as it was known before that game."""
+    crosswalk = spark.read.parquet(crosswalk_path) if crosswalk_path else link_player_names(spark, tables_dir)
+    normalized = league_plan.normalize_league_stats(tables.league_stats(spark, tables_dir))
+    scores = second_league.league_scores(normalized, crosswalk, common.weights(spark, tables_dir))
+    return second_league.with_second_league(common.golden(spark, tables_dir, path=golden_path), scores)
+
+
 def unmatched_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second-league names the crosswalk leaves unlinked, each with its best roster candidate and score."""
     league = tables.league_stats(spark, tables_dir)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formline.functions.games import is_home, season_of
-from formline.functions.scoring import STAT_COLUMNS, fantasy_points_from_map, rulebook_array
+from formline.functions.scoring import STAT_COLUMNS, fantasy_points, fantasy_points_from_map, rulebook_array
 from formline.jobs import common
 from formline.operators import stats
 from formline.operators.team import distinct_team_games
+from formline.plans import form
 from formline.session import fresh_path
 from formline.sources import tables
 
@@ -210,8 +211,8 @@ def validate_game_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine delivered rows unfit for scoring, with the first failed rule.
 
     Failing rows are written to their own table under the shared folder and
-    read back. Passing rows are written, unchanged, to a table beside it,
-    which landing consumes. Both are narrow filters over the same scan.
+    read back. Passing rows are written, unchanged, to a table beside it.
+    Both are narrow filters over the same scan.
     """
     checked = game_log_failures(tables.game_logs(spark, tables_dir))
     path = fresh_path(spark, "game_log_quarantine")
@@ -222,7 +223,12 @@ def validate_game_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def passing_game_logs(logs: DataFrame) -> DataFrame:
-    """Delivered rows that pass every check, unchanged."""
-    return game_log_failures(logs).where(F.col("reason").isNull()).drop("reason")
+def player_form_trend(spark: SparkSession, tables_dir: str, landed_path: str | None = None) -> DataFrame:
+    """Per player and season, the slope of the score over games, rising, falling or flat."""
+    return form.form_trend(common.scored(spark, tables_dir, path=landed_path))
 
+
+def score_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player-games whose score changed between the first and the latest fetch."""
+    weights = common.weights(spark, tables_dir)
+    return form.score_corrections(tables.game_logs(spark, tables_dir).withColumn("fantasy_pts", fantasy_points(weights)))

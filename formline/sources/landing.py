@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from formline.functions.games import parse_game_date
 from formline.operators.dedup import FETCH_ORDER, latest_fetch
+from formline.session import checkpointed
 
 SEASON_COLUMN = "season_id"
 
@@ -77,6 +78,33 @@ def read_landed(spark: SparkSession, path: str, columns: list[str] | None = None
     return latest.select(*columns) if columns else latest
 
 
+def stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The landed table at ``path`` as it is stored, without choosing among fetches.
+
+    That is one row per player-game after :func:`land_seasons` and :func:`compact_landed`,
+    and lets a scan read only the columns in use. After merges, compact the table
+    first or use :func:`read_landed`.
+    """
+    return spark.read.parquet(path)
+
+
+def compact_landed(spark: SparkSession, path: str) -> None:
+    """Rewrite the seasons of the landed table that hold superseded rows.
+
+    Rows are chosen over all seasons, since a merged fetch may lie in another season
+    than the row it supersedes, and stored before their old files are replaced. A run that
+    stopped part-way leaves rows that :func:`read_landed` still tells apart.
+    """
+    stored = spark.read.parquet(path)
+    latest = read_landed(spark, path)
+    kept = latest.groupBy(SEASON_COLUMN).agg(F.count("*").alias("kept"))
+    held = stored.groupBy(SEASON_COLUMN).agg(F.count("*").alias("held"))
+    # A season whose rows were all superseded keeps its files, and readers choose among them.
+    crowded = held.join(kept, SEASON_COLUMN).where("held > kept").select(SEASON_COLUMN)
+    rewritten = checkpointed(latest.join(F.broadcast(crowded), SEASON_COLUMN, "left_semi"))
+    land_seasons(rewritten, path)
+
+
 def stamp_provenance(df: DataFrame, season: int, at, season_col: str = "batch_season", at_col: str = "batch_at") -> DataFrame:
     """Add a fetch time and a season id, the same on every row of the batch.
 
