@@ -18,7 +18,8 @@ from formline.operators.sequence import PriorSpec, add_prior_features
 from formline.operators.team import attach_team_form as attach_form
 from formline.operators.team import distinct_team_games as team_games
 from formline.operators.team import team_win_pct as win_pct
-from formline.plans.golden import golden_all_rulebooks, golden_from_scored
+from formline.plans.audit import golden_changes
+from formline.plans.golden import golden_all_rulebooks, golden_from_scored, golden_table
 from formline.plans.opponents import opponent_strength
 from formline.session import checkpointed, fresh_path
 from formline.sources import tables
@@ -40,6 +41,20 @@ def build_golden_table(
     return spark.read.parquet(path)
 
 
+def golden_changes_since(
+    spark: SparkSession, tables_dir: str, as_of: str = "2025-10-15 00:00:00", golden_path: str | None = None, past_path: str | None = None
+) -> DataFrame:
+    """Every golden row that differs from the table as it stood at ``as_of``.
+
+    The past table is built from the rows fetched until then and written to
+    ``past_path``. The default time is the end of the 2025 season.
+    """
+    logs = tables.game_logs(spark, tables_dir).where(F.col("scraped_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    past_path = past_path or fresh_path(spark, "past_golden_table")
+    golden_table(landed_rows(logs), common.weights(spark, tables_dir)).write.mode("overwrite").parquet(past_path)
+    return golden_changes(spark.read.parquet(past_path), common.golden(spark, tables_dir, path=golden_path))
+
+
 def golden_table_all_rulebooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The golden table under every stored rulebook, one row per rulebook and player-game."""
     return golden_all_rulebooks(

@@ -10,7 +10,7 @@ from formline.functions.scoring import STAT_COLUMNS, fantasy_points, fantasy_poi
 from formline.jobs import common
 from formline.operators import stats
 from formline.operators.team import distinct_team_games
-from formline.plans import form
+from formline.plans import form, games
 from formline.session import fresh_path
 from formline.sources import tables
 
@@ -232,3 +232,15 @@ def score_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Player-games whose score changed between the first and the latest fetch."""
     weights = common.weights(spark, tables_dir)
     return form.score_corrections(tables.game_logs(spark, tables_dir).withColumn("fantasy_pts", fantasy_points(weights)))
+
+
+def game_results(spark: SparkSession, tables_dir: str, landed_path: str | None = None, path: str | None = None) -> DataFrame:
+    """One settled result per game, written to ``path`` and read back."""
+    path = path or fresh_path(spark, "games")
+    games.game_results(common.landed(spark, tables_dir, landed_path)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def player_availability(spark: SparkSession, tables_dir: str, landed_path: str | None = None) -> DataFrame:
+    """How many of their team's games each player missed between first and last appearance."""
+    return games.player_availability(common.landed(spark, tables_dir, landed_path))

@@ -8,9 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from formline.jobs import common, models, stored
+from formline.jobs import common, features, models, stored
 from formline.plans import backtests
 from formline.plans import models as model_plans
+from formline.plans.audit import golden_changes
 from formline.plans.golden import FEATURES, golden_from_scored
 from formline.plans.opponents import opponent_strength
 from formline.sources.roster import RosterColumnsError, read_roster, roster_report
@@ -98,6 +99,18 @@ def test_stored_tables_are_replaced_and_never_doubled(spark, tables_dir):
     assert tables["golden"] == rows_of_spark(common.golden(spark, tables_dir))
 
 
+def test_changes_since_an_earlier_fetch(spark, tables_dir, golden):
+    keys = lambda rows: {(r.player_id, r.game_id) for r in rows}
+    assert not features.golden_changes_since(spark, tables_dir, "2100-01-01 00:00:00").collect()
+    before = features.golden_changes_since(spark, tables_dir, "1990-01-01 00:00:00").collect()
+    assert {r.change for r in before} == {"added"} and keys(before) == keys(golden.collect())
+    row = golden.orderBy("player_id", "game_id").first()
+    one = (F.col("player_id") == row.player_id) & (F.col("game_id") == row.game_id)
+    later = golden.withColumns({"fantasy_pts": F.when(one, F.col("fantasy_pts") + 1).otherwise(F.col("fantasy_pts") + 1e-12), "matchup": F.when(~one, F.col("matchup"))})
+    changed = golden_changes(golden, later.where("season > 2021").unionByName(later.where("season = 2021"))).collect()
+    assert [(r.change, r.changed_columns, r.current_fantasy_pts - r.past_fantasy_pts) for r in changed] == [("changed", ["matchup", "fantasy_pts"], 1.0)]
+
+
 def test_rosters_with_two_spellings(spark):
     rows = [("Ann", 1, "X"), ("Ann", 1, "Y"), ("Bo", None, "X"), (None, 3, "X"), ("Cy", 4, "X")]
     named = {spelling: spark.createDataFrame(rows, f"{spelling} string, {player} int, team string") for spelling, player in (("PLAYER_NAME", "PLAYER_ID"), ("Player_Name", "Player_ID"), ("Full_Name", "PLAYER_ID"))}
