@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -41,6 +42,8 @@ INSIDE = 50
 TOP = 2000
 #: Text that one shard holds, in bytes; a longer text is a shard of its own.
 SHARD_BYTES = 1 << 20
+#: Shards that a task hands over at once.
+BATCH = 4
 #: Parts in which a language's phrases are ranked first.
 PARTS = 64
 
@@ -209,6 +212,18 @@ def _counted(shards: DataFrame, length: int, tables: list[np.ndarray]) -> DataFr
     return read.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
+@contextmanager
+def _small_batches(shards: DataFrame) -> Iterator[None]:
+    """Let tasks take few shards at a time while counts run, since one row holds a whole index."""
+    name, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", shards.sparkSession.conf
+    before = conf.get(name)
+    conf.set(name, str(BATCH))
+    try:
+        yield
+    finally:
+        conf.set(name, before)
+
+
 def _table(phrases: DataFrame, length: int) -> np.ndarray:
     """The bit table of phrases of one length."""
 
@@ -272,7 +287,8 @@ def phrases(documents: DataFrame, longest: int = LONGEST, least: int = LEAST, in
     tables: list[np.ndarray] = []
     frequent = []
     for length in range(1, longest + 1):
-        frequent.append(checkpointed(_counted(shards, length, tables).where(F.col("n") >= least)))
+        with _small_batches(shards):
+            frequent.append(checkpointed(_counted(shards, length, tables).where(F.col("n") >= least)))
         if length < longest:
             tables.append(_table(frequent[-1], length))
     everything = reduce(DataFrame.unionByName, frequent)
