@@ -15,7 +15,8 @@ A band that many documents share does not give all its pairs. First each of its
 documents is compared with one of them. Where that leaves a band in several
 components, only the documents outside its largest component are compared with the
 rest: first each with the closest one, which joins most of them, then with all that
-still lie in other components.
+still lie in other components. The second time whole sets are compared on the spot, and
+only links leave the task, at most one for each document and component.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ BASE, REACH = 1.001, 20.0
 #: A candidate is dropped when the asked similarity is less likely than the likeliest by this factor's logarithm.
 DOUBT = 20.0
 #: Documents of a band that are still paired directly, and those that a task compares at once.
-FEW, BLOCK = 8, 2048
+FEW, BLOCK = 8, 1024
 
 
 def sketches(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -130,10 +131,10 @@ def _code() -> Column:
 
 
 def _bands(sets: DataFrame) -> DataFrame:
-    """One row for each band of each set: ``key`` and ``node``."""
+    """One row for each band of each set: ``node``, ``band`` and ``key``."""
     width = 2 * BAND
     key = lambda band: F.xxhash64(band, F.substring("registers", band * width + 1, F.lit(width)))
-    return sets.select("node", F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), key)).alias("key"))
+    return sets.select("node", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), key)).alias("band", "key"))
 
 
 def _plausible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -149,9 +150,9 @@ def _plausible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
     return pairs.where(near("of_a", "of_b", "size_a", "size_b")).select("a", "b")
 
 
-def _texts_of(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
-    """``node`` and ``text`` of all sets in pairs. Most other texts are left behind before the join."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets.select("node", "id", "code"), "node")
+def _texts_of(nodes: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the given sets. Most other texts are left behind before the join."""
+    asked = nodes.distinct().join(sets.select("node", "id", "code"), "node")
     table = documents.sparkSession.sparkContext.broadcast(bit_table.table_of(asked, F.col("code")))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +160,7 @@ def _texts_of(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFr
             yield batch.filter(pa.array(bit_table.held(table.value, batch.column("code").to_numpy())))
 
     found = documents.select("id", _code().alias("code"), "text").mapInArrow(keep, "id long, code long, text string")
-    return found.join(asked, ["id", "code"]).select("node", "text")
+    return found.join(asked, ["id", "code"]).select("node", "text").dropDuplicates(["node"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -173,35 +174,57 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: i
                 kept.append(both * 100 >= (len(one) + len(other) - both) * percent)
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    texts = _texts_of(pairs, sets, documents)
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), sets, documents)
     for side in "ba":
         pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"of_{side}")), side)
     return checkpointed(pairs.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long").distinct())
 
 
-def _crowded_pairs(members: DataFrame, percent: int, closest: bool) -> DataFrame:
-    """Plausible pairs of different components in bands that many share, from blocks of their members.
+def _crowded_pairs(members: DataFrame, percent: int, words: int | None = None) -> DataFrame:
+    """Pairs of different components in bands that many share, from blocks of their members.
 
-    With ``closest``, each document outside the largest component gives one pair at most.
-
-    ``members`` has ``key``, ``node``, ``component``, ``minor`` (outside the band's
-    largest component), ``n`` and ``n_minor``, ``size`` and ``registers``.
+    ``members`` has the columns of :func:`_open_members`, ``size`` and ``registers``.
+    Each document outside its band's largest component gives its closest plausible pair.
+    With ``words``, members also have their ``text``, and the pairs are confirmed links
+    that join all components which the block can join.
     """
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         asks = block["asks"].to_numpy()
         ids, sizes, groups = (block[c].to_numpy() for c in ("node", "size", "component"))
         registers = np.frombuffer(b"".join(block["registers"]), dtype=np.uint16).reshape(-1, REGISTERS)
-        held = np.flatnonzero(~asks)
+        held, band = np.flatnonzero(~asks), block["band"].iloc[0]
+        known: dict[int, np.ndarray] = {}
+        joined: dict[int, int] = {}
+
+        def shingles(at: int) -> np.ndarray:
+            if ids[at] not in known:
+                known[ids[at]] = next(each_set(pa.array([block["text"].iloc[at]], pa.string()), words))
+            return known[ids[at]]
+
+        def top(group: int) -> int:
+            while group in joined:
+                group = joined[group]
+            return group
+
         found = []
         for at in np.flatnonzero(asks):
             other = held[groups[held] != groups[at]]
             larger, smaller = (registers[other] > registers[at]).sum(axis=1), (registers[other] < registers[at]).sum(axis=1)
             near = np.flatnonzero(plausible(larger, smaller, sizes[other], np.full(len(other), sizes[at]), percent))
-            if closest and len(near):
-                near = near[[(larger + smaller)[near].argmin()]]
-            found += [(min(ids[at], i), max(ids[at], i)) for i in ids[other[near]]]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            near = other[near[np.argsort((larger + smaller)[near], kind="stable")]]
+            if words is None:
+                found += [(ids[at], ids[i]) for i in near[:1]]
+                continue
+            # A pair that shares several bands is compared in the first of them.
+            equal = (registers[near] == registers[at]).reshape(len(near), REGISTERS // BAND, BAND).all(axis=2)
+            for i in near[equal.argmax(axis=1) == band]:
+                if top(groups[i]) != top(groups[at]):
+                    both = len(np.intersect1d(shingles(i), shingles(at), assume_unique=True))
+                    if both * 100 >= (sizes[i] + sizes[at] - both) * percent:
+                        found.append((ids[at], ids[i]))
+                        joined[top(groups[i])] = top(groups[at])
+        return pd.DataFrame([(min(pair), max(pair)) for pair in found], columns=["a", "b"], dtype="int64")
 
     def dealt(rows: DataFrame, asks: bool) -> DataFrame:
         own, across = ("n_minor", "n") if asks else ("n", "n_minor")
@@ -215,24 +238,25 @@ def _crowded_pairs(members: DataFrame, percent: int, closest: bool) -> DataFrame
     return both.groupBy("key", "asking", "asked").applyInPandas(search, "a long, b long").distinct()
 
 
-def _across(shared: DataFrame, known: DataFrame, sets: DataFrame, percent: int, closest: bool) -> DataFrame:
-    """Plausible pairs of documents that share a band but lie in different components so far."""
+def _open_members(shared: DataFrame, known: DataFrame) -> DataFrame:
+    """Documents of all bands that lie in several components: ``n`` of them, ``n_minor`` outside the largest.
+
+    ``minor`` tells whether a document is one of the latter.
+    """
     placed = shared.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("part"))
     largest = parts.groupBy("key").agg(F.sum("part").alias("n"), F.max(F.struct("part", "component")).alias("major"))
+    counts = {"n_minor": F.col("n") - F.col("major.part"), "minor": F.col("component") != F.col("major.component")}
     open_keys = largest.where(F.col("major.part") < F.col("n"))
-    minor = F.col("component") != F.col("major.component")
-    counts = {"n_minor": F.col("n") - F.col("major.part"), "minor": minor}
-    members = checkpointed(placed.select("key", "node", "component").join(open_keys, "key").withColumns(counts).drop("major"))
+    return checkpointed(placed.select("key", "band", "node", "component").join(open_keys, "key").withColumns(counts).drop("major"))
+
 
-    crowded = _crowded_pairs(members.where(F.col("n") > FEW).join(sets, "node"), percent, closest)
-    if closest:
-        return crowded
+def _few_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of different components in bands that few share."""
     few = members.where(F.col("n") <= FEW)
     asking = few.where("minor").select("key", F.col("node").alias("l"), F.col("component").alias("of_l"))
-    direct = asking.join(few.select("key", F.col("node").alias("r"), F.col("component").alias("of_r")), "key").where("of_l <> of_r")
-    direct = direct.select(F.least("l", "r").alias("a"), F.greatest("l", "r").alias("b")).distinct()
-    return _plausible_pairs(direct, sets, percent).unionByName(crowded).distinct()
+    pairs = asking.join(few.select("key", F.col("node").alias("r"), F.col("component").alias("of_r")), "key").where("of_l <> of_r")
+    return pairs.select(F.least("l", "r").alias("a"), F.greatest("l", "r").alias("b")).distinct()
 
 
 def with_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -256,12 +280,18 @@ def with_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCENT
     shared = checkpointed(bands.join(leaders.select("key", "leader"), "key"))
     led = shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = _confirmed(checkpointed(_plausible_pairs(led, sets, percent)), sets, documents, words, percent)
-    tested, linked = led, components(links)
-    for closest in (True, False):
-        others = _across(shared.select("key", "node"), linked, sets, percent, closest)
-        others = checkpointed(others.join(tested, ["a", "b"], "left_anti"))
-        links = links.unionByName(_confirmed(others, sets, documents, words, percent))
-        tested, linked = tested.unionByName(others), components(links)
+    shared = shared.select("key", "band", "node")
+    crowded = _open_members(shared, components(links)).where(F.col("n") > FEW).join(sets, "node")
+    closest = checkpointed(_crowded_pairs(crowded, percent).join(led, ["a", "b"], "left_anti"))
+    links = links.unionByName(_confirmed(closest, sets, documents, words, percent))
+
+    members = _open_members(shared, components(links))
+    pairs = _few_pairs(members).join(led.unionByName(closest), ["a", "b"], "left_anti")
+    few = _confirmed(checkpointed(_plausible_pairs(pairs, sets, percent)), sets, documents, words, percent)
+    crowded = members.where(F.col("n") > FEW)
+    texts = _texts_of(crowded.select("node"), sets, documents)
+    many = checkpointed(_crowded_pairs(crowded.join(sets, "node").join(texts, "node"), percent, words))
+    linked = components(links.unionByName(few).unionByName(many))
 
     grouped = nodes.join(linked, "node", "left").select("name", "low", F.coalesce("component", "node").alias("group"))
     smallest = grouped.groupBy("group").agg(F.min("low").alias("component"))
