@@ -12,6 +12,7 @@ from formline.jobs import evaluation, features, models
 from formline.plans import models as model_plans
 from formline.plans.golden import FEATURES
 from formline.sources import tables
+from formline.sources.landing import compact_landed, read_landed, stored_rows, upsert_landed
 
 from oracle import rows_of_spark
 
@@ -56,3 +57,15 @@ def test_landing_twice_skips_or_replaces_stored_seasons(spark, tables_dir):
     keys = again.groupBy("player_id", "game_id").count()
     assert keys.where(F.col("count") > 1).isEmpty()
     assert {r[0] for r in again.select("season_id").distinct().collect()} == {first, second}
+
+
+def test_compacting_drops_superseded_rows(spark, tables_dir):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landed"
+    logs = tables.game_logs(spark, tables_dir)
+    features.land_season_logs(spark, tables_dir, path=path)
+    later = logs.where("season_id = 2023").withColumns({"pts": F.col("pts") + 1, "scraped_at": F.lit("2030-01-01").cast("timestamp_ntz")})
+    upsert_landed(path, later)
+    want = rows_of_spark(read_landed(spark, path))
+    assert stored_rows(spark, path).count() > sum(want.values())
+    compact_landed(spark, path)
+    assert rows_of_spark(stored_rows(spark, path).select(read_landed(spark, path).columns)) == want
