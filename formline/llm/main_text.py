@@ -24,6 +24,7 @@ from formline.llm.crf import Labelled, LinearChain
 #: Comments, elements whose content is never text, and tags with their attributes.
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)
+    |<svg\b[^>]*/>
     |<(?P<raw>script|style|noscript|template|textarea|select|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?:(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|[^>]*>)
     |<[!?][^>]*>""",
