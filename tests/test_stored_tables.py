@@ -69,3 +69,13 @@ def test_compacting_drops_superseded_rows(spark, tables_dir):
     assert stored_rows(spark, path).count() > sum(want.values())
     compact_landed(spark, path)
     assert rows_of_spark(stored_rows(spark, path).select(read_landed(spark, path).columns)) == want
+
+
+def test_last_game_reads_only_its_columns_of_the_stored_table(spark, tables_dir):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landed"
+    features.land_season_logs(spark, tables_dir, path=path)
+    stored = features.last_game(spark, tables_dir, landed_path=path)
+    assert rows_of_spark(stored) == rows_of_spark(features.last_game(spark, tables_dir))
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    read = plan[plan.index("ReadSchema") :].split(">")[0]
+    assert "pts" in read and "plus_minus" not in read and "player_name" not in read
