@@ -6,18 +6,19 @@ words after all positions in the order of what precedes them. A phrase is an
 interval in either order, and the words in its interval are its extensions, each
 with its count. The order looks only as deep as the longest phrase needs.
 
-Phrases grow one word at a time over all shards, and their counts are summed across
-shards. A phrase is no more frequent than its parts, so a shard extends a phrase
-only where both parts of the result reached the least count everywhere. It looks
-them up in a bit table of fixed size that is made from the previous length. Parts
-that collide there cost time and drop nothing.
+Phrases grow one word at a time over all shards, and the counts of their hashes are
+summed across shards. A phrase is no more frequent than its parts, so a shard extends
+a phrase only where both parts of the result reached the least count everywhere. It
+looks them up in a bit table of fixed size that is made from the previous length. A
+last pass spells out and counts the phrases in the tables, so that most rare ones never
+travel as text. Phrases that collide in a hash or table cost time and drop nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -181,35 +182,55 @@ def _shards(documents: DataFrame, longest: int) -> DataFrame:
     return texts.mapInArrow(build, "lang string, n_words long, words string, before binary, after binary")
 
 
-def _counted(shards: DataFrame, length: int, tables: list[np.ndarray]) -> DataFrame:
-    """Counts of phrases of one length whose parts are all in the tables of frequent shorter ones."""
+def _grown(index: Index, frequent: Callable[[np.ndarray], np.ndarray], longest: int) -> Iterator[Phrases]:
+    """Phrases of length 1, 2 and so on; all their parts are frequent."""
+    phrases = single_words(index)
+    yield phrases
+    for width in range(1, longest):
+        phrases = extended(index, phrases.only(frequent(phrases.numbers)), left=width % 2 == 1)
+        phrases = phrases.only(frequent(phrases.numbers[:, :-1]) & frequent(phrases.numbers[:, 1:]))
+        yield phrases
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Index, np.ndarray]]:
+    """Language, index and word hashes of every shard."""
+    for batch in batches:
+        for lang, words, *orders in zip(*batch.columns, strict=True):
+            before, after = (np.frombuffer(order.as_buffer(), dtype=np.int32) for order in (*orders, *orders)[:2])
+            words = words.as_py()
+            yield lang.as_py(), Index(pa.array(words.split(" ")), before, after), word_hashes(np.frombuffer(words.encode(), dtype=np.uint8))[1]
+
+
+def _frequent_codes(shards: DataFrame, tables: list[np.ndarray], least: int) -> DataFrame:
+    """Codes of the frequent phrases that are one word longer than those of the last table."""
     shared = shards.sparkSession.sparkContext.broadcast(tables)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, words, *orders in zip(*batch.columns, strict=True):
-                lang, words = lang.as_py(), words.as_py()
-                before, after = (np.frombuffer(order.as_buffer(), dtype=np.int32) for order in (*orders, *orders)[:2])
-                index = Index(pa.array(words.split(" ")), before, after)
-                phrases = single_words(index)
-                if length > 1:
-                    hashes = word_hashes(np.frombuffer(words.encode(), dtype=np.uint8))[1]
-
-                    def frequent(numbers: np.ndarray, lang=lang, hashes=hashes) -> np.ndarray:
-                        return bit_table.held(shared.value[numbers.shape[1] - 1], _codes(lang, hashes[numbers]))
-
-                    for width in range(1, length):
-                        phrases = extended(index, phrases.only(frequent(phrases.numbers)), left=width % 2 == 1)
-                    phrases = phrases.only(frequent(phrases.numbers[:, :-1]) & frequent(phrases.numbers[:, 1:]))
-                for start in range(0, len(phrases.count), 1 << 16):
-                    some = slice(start, start + (1 << 16))
-                    spelled = pc.binary_join_element_wise(*(index.words.take(pa.array(column)) for column in phrases.numbers[some].T), " ")
-                    columns = {"lang": pa.array([lang] * len(spelled)), "phrase": spelled, "n": pa.array(phrases.count[some], pa.int64())}
-                    yield pa.RecordBatch.from_pydict(columns)
+        for lang, index, hashes in _opened(batches):
+            frequent = lambda numbers: bit_table.held(shared.value[numbers.shape[1] - 1], _codes(lang, hashes[numbers]))
+            *_, phrases = _grown(index, frequent, len(shared.value) + 1)
+            yield pa.RecordBatch.from_pydict({"code": _codes(lang, hashes[phrases.numbers]).view(np.int64), "n": phrases.count.astype(np.int64)})
 
     # Words and pairs only grow to the left, so their passes leave the other order unread.
-    read = shards.select("lang", "words", "before", *(["after"] if length > 2 else []))
-    return read.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    read = shards.select("lang", "words", "before", *(["after"] if len(tables) > 1 else []))
+    return read.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("code")
+
+
+def _counted(shards: DataFrame, tables: list[np.ndarray]) -> DataFrame:
+    """Words and counts of all phrases that the tables hold."""
+    shared = shards.sparkSession.sparkContext.broadcast(tables)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, index, hashes in _opened(batches):
+            frequent = lambda numbers: bit_table.held(shared.value[numbers.shape[1] - 1], _codes(lang, hashes[numbers]))
+            for phrases in _grown(index, frequent, len(shared.value)):
+                phrases = phrases.only(frequent(phrases.numbers))
+                spelled = pc.binary_join_element_wise(*(index.words.take(pa.array(column)) for column in phrases.numbers.T), " ")
+                columns = {"lang": pa.array([lang] * len(spelled), pa.string()), "phrase": spelled, "n": phrases.count.astype(np.int64)}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    read = shards.select("lang", "words", "before", "after")
+    return read.mapInArrow(spell, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 @contextmanager
@@ -224,19 +245,6 @@ def _small_batches(shards: DataFrame) -> Iterator[None]:
         conf.set(name, before)
 
 
-def _table(phrases: DataFrame, length: int) -> np.ndarray:
-    """The bit table of phrases of one length."""
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang in batch.column("lang").unique().to_pylist():
-                some = batch.column("phrase").filter(pc.equal(batch.column("lang"), lang)).to_pylist()
-                hashes = word_hashes(np.frombuffer(" ".join(some).encode(), dtype=np.uint8))[1].reshape(-1, length)
-                yield pa.RecordBatch.from_pydict({"code": pa.array(_codes(lang, hashes).view(np.int64))})
-
-    return bit_table.table_of(phrases.select("lang", "phrase").mapInArrow(place, "code long"), F.col("code"))
-
-
 def _scored(phrases: DataFrame, longest: int) -> DataFrame:
     """Phrases of two and more words with the counts and score of their weakest cut."""
     words = F.split("phrase", " ")
@@ -285,13 +293,12 @@ def phrases(documents: DataFrame, longest: int = LONGEST, least: int = LEAST, in
     _shards(documents, longest).write.parquet(path)
     shards = documents.sparkSession.read.parquet(path)
     tables: list[np.ndarray] = []
-    frequent = []
-    for length in range(1, longest + 1):
+    for _ in range(longest):
         with _small_batches(shards):
-            frequent.append(checkpointed(_counted(shards, length, tables).where(F.col("n") >= least)))
-        if length < longest:
-            tables.append(_table(frequent[-1], length))
-    everything = reduce(DataFrame.unionByName, frequent)
+            codes = checkpointed(_frequent_codes(shards, tables, least))
+        tables.append(bit_table.table_of(codes, F.col("code")))
+    with _small_batches(shards):
+        everything = checkpointed(_counted(shards, tables).where(F.col("n") >= least))
 
     kept = _scored(everything, longest).join(_inside(everything, longest), ["lang", "phrase"], "left")
     kept = kept.where(F.coalesce("longer", F.lit(0)) * 100 < F.col("a") * inside)
