@@ -43,8 +43,8 @@ INSIDE = 50
 TOP = 2000
 #: Text that one shard holds, in bytes; a longer text is a shard of its own.
 SHARD_BYTES = 1 << 20
-#: Shards that a task hands over at once.
-BATCH = 4
+#: Shards that a task reads and hands over at once, and bytes of them that are stored together.
+BATCH, GROUP_BYTES = 4, 16 << 20
 #: Parts in which a language's phrases are ranked first.
 PARTS = 64
 
@@ -235,14 +235,16 @@ def _counted(shards: DataFrame, tables: list[np.ndarray]) -> DataFrame:
 
 @contextmanager
 def _small_batches(shards: DataFrame) -> Iterator[None]:
-    """Let tasks take few shards at a time while counts run, since one row holds a whole index."""
-    name, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", shards.sparkSession.conf
-    before = conf.get(name)
-    conf.set(name, str(BATCH))
+    """Let readers and tasks take few shards at a time while counts run, since one row holds a whole index."""
+    conf = shards.sparkSession.conf
+    before = {name: conf.get(name) for name in ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")}
+    for name in before:
+        conf.set(name, str(BATCH))
     try:
         yield
     finally:
-        conf.set(name, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def _scored(phrases: DataFrame, longest: int) -> DataFrame:
@@ -290,7 +292,9 @@ def phrases(documents: DataFrame, longest: int = LONGEST, least: int = LEAST, in
     millionths of l * r. A phrase that mostly occurs inside a longer one is left out.
     """
     path = fresh_path(documents.sparkSession, "phrase-index")
-    _shards(documents, longest).write.parquet(path)
+    # Rows are large, so the writer looks at the size of its buffer after every few of them.
+    checks = {f"parquet.{part}.size.row.check.min": str(BATCH) for part in ("page", "block")}
+    _shards(documents, longest).write.options(**checks, **{"parquet.block.size": str(GROUP_BYTES)}).parquet(path)
     shards = documents.sparkSession.read.parquet(path)
     tables: list[np.ndarray] = []
     for _ in range(longest):
