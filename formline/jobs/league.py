@@ -13,7 +13,7 @@ from formline.jobs import common
 from formline.operators.matching import best_matches
 from formline.plans import league as league_plan
 from formline.plans import linking, pages, second_league
-from formline.session import fresh_path
+from formline.session import checkpointed, fresh_path
 from formline.sources import tables
 from formline.sources.html import html_tables as tables_of
 from formline.sources.html import table_cells
@@ -233,6 +233,16 @@ def golden_with_second_league(
     return second_league.with_second_league(common.golden(spark, tables_dir, path=golden_path), scores)
 
 
+def second_league_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Archived and landed second-league seasons of every linked player, written to ``path`` and read back."""
+    normalized = league_plan.normalize_league_stats(tables.league_stats(spark, tables_dir))
+    # Names and statistics both come from these rows; storing them spares a second parse of the pages.
+    rows = checkpointed(second_league.season_rows(normalized, tables.stat_pages(spark, tables_dir)))
+    names = rows.select(F.col("player_name").alias("player"))
+    crosswalk = linking.player_map(names, tables.game_logs(spark, tables_dir), tables.name_overrides(spark, tables_dir))
+    return _write_read(spark, second_league.second_league_history(rows, crosswalk), "second_league_history", path)
+
+
 def unmatched_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second-league names the crosswalk leaves unlinked, each with its best roster candidate and score."""
     league = tables.league_stats(spark, tables_dir)

@@ -51,13 +51,21 @@ def per_game_values(
 ) -> DataFrame:
     """Add ``is_totals`` and a ``<name>_per_game`` column for each ``{name: source column}``.
 
-    A stat is divided by ``games`` in totals seasons and copied otherwise;
-    null stays null. Zero or missing games give null when dividing, and with
-    ``null_without_games`` also when copying. The per-season flags are a
-    handful of rows, joined back by broadcast.
+    The per-season flags are a handful of rows, joined back by broadcast;
+    :func:`with_per_game` tells how values follow from them.
     """
     flags = F.broadcast(season_totals_flags(df, season, points))
     out = df.join(flags, season, "left").withColumn("is_totals", F.coalesce("is_totals", F.lit(False)))
+    return with_per_game(out, stats, games, null_without_games)
+
+
+def with_per_game(df: DataFrame, stats: dict[str, str], games: str, null_without_games: bool = True) -> DataFrame:
+    """Add a ``<name>_per_game`` column for each ``{name: source column}`` to rows that have ``is_totals``.
+
+    A stat is divided by ``games`` where ``is_totals`` holds and copied otherwise;
+    null stays null. Zero or missing games give null when dividing, and with
+    ``null_without_games`` also when copying.
+    """
     g = F.col(games)
     no_games = g.isNull() | (g == 0)
     cols = {}
@@ -66,7 +74,7 @@ def per_game_values(
         divided = F.when(~no_games, v / g)
         copied = F.when(~no_games, v) if null_without_games else v
         cols[f"{name}_per_game"] = F.when(F.col("is_totals"), divided).otherwise(copied)
-    return out.withColumns(cols)
+    return df.withColumns(cols)
 
 
 def normalize_league_stats(raw: DataFrame) -> DataFrame:

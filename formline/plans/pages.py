@@ -97,8 +97,8 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     return agg.select("url", "_b.page_id", "_b.season_id", "_b.fetched_at", "fetches")
 
 
-def league_stats_from_cells(cells: DataFrame) -> DataFrame:
-    """Typed rows, one per ``(page_id, row_number)``, with totals flag and points per game."""
+def typed_rows(cells: DataFrame) -> DataFrame:
+    """One row per ``(page_id, row_number)`` with the page's season and the columns of ``PAGE_COLUMNS``."""
     suffix = F.upper(F.trim(F.element_at(F.split(F.col("header"), "_"), -1)))
     aggs = []
     for h, (name, typ) in PAGE_COLUMNS.items():
@@ -111,8 +111,12 @@ def league_stats_from_cells(cells: DataFrame) -> DataFrame:
             cols.append(trim_names(raw).alias(name))
         else:
             cols.append(F.expr(f"try_cast(`_{name}` AS {typ})").alias(name))
-    typed = wide.select("page_id", "row_number", "season_id", *cols)
-    out = per_game_values(typed, {"pts": "pts"}, "games_played")
+    return wide.select("page_id", "row_number", "season_id", *cols)
+
+
+def league_stats_from_cells(cells: DataFrame) -> DataFrame:
+    """Typed rows with totals flag and points per game."""
+    out = per_game_values(typed_rows(cells), {"pts": "pts"}, "games_played")
     return out.select(
         "page_id", "row_number", "season_id", "player_name", "games_played", "pts", "reb", "ast", "stl", "blk",
         "tov", "fg3m", "is_totals", "pts_per_game",
