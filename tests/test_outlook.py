@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formline.jobs import common, features, models, stored
-from formline.plans import backtests
+from formline.plans import backtests, feature_value, promotion, ranges
 from formline.plans import models as model_plans
 from formline.plans.audit import golden_changes
 from formline.plans.golden import FEATURES, golden_from_scored
@@ -118,3 +118,50 @@ def test_rosters_with_two_spellings(spark):
     assert found == [("PLAYER_NAME", True, 2, None), ("Player_Name", True, 2, None), ("Full_Name", False, None, ["Full_Name"])]
     with pytest.raises(RosterColumnsError, match="Full_Name"):
         read_roster(named["Full_Name"])
+
+
+def test_limits_come_from_training_games_only(golden):
+    limits = lambda rows: {(r.player_id, r.game_id, side): r[side] for r in rows for side in ("floor", "ceiling")}
+    _, test = model_plans.model_split(golden)
+    first = ranges.projection_ranges(golden, SMALL).collect()
+    assert len(first) == test.count() and all(r.floor <= r.ceiling and r.inside == (r.floor <= r.fantasy_pts <= r.ceiling) for r in first)
+    assert 0.7 < sum(r.inside for r in first) / len(first) < 0.9
+    held = test.select("player_id", "game_id", F.lit(900.0).alias("changed"))
+    changed = golden.join(F.broadcast(held), ["player_id", "game_id"], "left").withColumn("fantasy_pts", F.coalesce("changed", "fantasy_pts"))
+    again = ranges.projection_ranges(changed, SMALL).collect()
+    assert limits(again) == pytest.approx(limits(first)) and not any(r.inside for r in again)
+
+
+def test_only_a_better_model_replaces_the_stored_one(spark, golden, monkeypatch):
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    weak = model_plans.GbtParams(0.3, 1, 1)
+    run = lambda params, train=0.8: {r.role: r for r in promotion.retrain_and_promote(golden, store, params, train=train).collect()}
+    assert [(r.role, r.kept) for r in run(weak, 0.6).values()] == [("candidate", True)]
+    old = promotion.current_promotion(spark, store)
+
+    def stopped(*_):
+        raise RuntimeError("stopped halfway")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(promotion, "save_model", stopped)
+        with pytest.raises(RuntimeError, match="halfway"):
+            run(SMALL)
+    assert promotion.current_promotion(spark, store) == old
+
+    better = run(SMALL)
+    assert better["candidate"].kept and not better["stored"].kept and better["stored"].train_size == old.train_size < better["candidate"].train_size
+    _, later = model_plans.model_split(golden)
+    stored_error = lambda: model_plans.holdout_errors(promotion.predict_with_current(spark, store, later))[0]
+    assert stored_error() == pytest.approx(better["candidate"].test_mae, rel=1e-12)
+    worse = run(weak)
+    assert worse["stored"].kept and not worse["candidate"].kept and stored_error() == pytest.approx(worse["stored"].test_mae, rel=1e-12)
+    # The same model again is no better, so the stored one stays.
+    assert run(SMALL)["stored"].kept
+
+
+def test_value_of_feature_groups(spark, tables_dir, golden):
+    rows = feature_value.with_opponent(golden, opponent_strength(golden, common.scored(spark, tables_dir)))
+    found = {r.left_out: r for r in feature_value.feature_group_value(rows, SMALL).collect()}
+    assert {name: r.feature_count for name, r in found.items()} == {"none": 10, "form": 7, "rest": 8, "venue": 9, "team": 9, "opponent": 7}
+    assert {r.train_size + r.test_size for r in found.values()} == {golden.where("fantasy_pts is not null").count()}
+    assert found["none"].mae_increase == 0 and found["form"].mae_increase == max(r.mae_increase for r in found.values()) > 0
