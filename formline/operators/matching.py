@@ -1,50 +1,38 @@
-"""Top-1 name-similarity join, exact and without comparing all pairs.
+"""Top-1 name-similarity join, exact and without storing candidate pairs.
 
 Similarity is ``200 * LCS(a, b) / (len(a) + len(b))`` over matching keys
 (:mod:`formline.functions.text`). For every source key the join returns the
 candidate with the highest similarity, ties broken by caller-given columns.
 
-Comparing every source with every candidate grows with the product of the two
-tables. Instead candidates are generated level by level with a falling
-threshold ``tau``:
-
-* An LCS of length ``L`` needs at least ``L`` characters in common, counted
-  with multiplicity. Each key is turned into a multiset of character tokens
-  (``c#1``, ``c#2``, ... for repeated characters), ordered rarest first by
-  their global frequency. If two keys reach similarity ``tau``, their common
-  tokens number at least ``t = ceil(tau * (la + lb) / 200)``, so their prefixes
-  of ``len - t + 1`` rarest tokens share a token (prefix filtering, Chaudhuri,
-  Ganti and Kaushik, ICDE 2006). Candidate pairs come from an equi-join on
-  prefix tokens.
-* ``L <= min(la, lb)`` bounds the length ratio, so pairs outside the length
-  band are dropped before scoring.
-* Only candidate pairs are scored. If a source's best candidate reaches
-  ``tau``, no pair outside the candidates can beat it, so the answer is exact
-  and the source is settled. The others go to the next, lower level.
-
-The last level, ``tau = 0``, pairs keys sharing any character, which covers
-every pair with a positive similarity. A source sharing no character with any
-candidate scores 0 against all of them and takes the first candidate in
-tie-break order. Identical keys are settled first by a plain equi-join.
+Identical keys are settled by a plain equi-join. The other sources and the
+candidates are dealt into blocks of bounded size, and every pair of blocks meets
+in one group, where :func:`formline.functions.similarity.closest_keys` bounds
+all pairs by their common characters and aligns only those that can still win.
+Only each source's best pairs leave a group, so the rows that are shuffled and
+stored grow with the keys and blocks, not with the pairs compared.
+
+A source sharing no character with any candidate scores 0 against all of them
+and takes the first candidate in tie-break order.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formline.functions.text import lcs_vectorized, similarity_ratio, similarity_score, token_sort_key
+from formline.functions.similarity import closest_keys
+from formline.functions.text import similarity_score, token_sort_key
 from formline.session import checkpointed
 
-#: Thresholds of the candidate levels, highest first; 0 means "any shared character".
-#: Character tokens prune little below the acceptance level, so no level lies between.
-LEVELS = (84.5, 0.0)
 #: Acceptance threshold on the rounded score, and the unrounded ratio it needs.
 ACCEPT_SCORE = 85
 ACCEPT_RATIO = 84.5
+#: Keys of each side that meet in one group.
+SOURCE_BLOCK = 2_500
+CANDIDATE_BLOCK = 100_000
 
 
 def with_keys(df: DataFrame, name_col: str, key_col: str = "key") -> DataFrame:
@@ -52,49 +40,13 @@ def with_keys(df: DataFrame, name_col: str, key_col: str = "key") -> DataFrame:
     return df.withColumn(key_col, token_sort_key(name_col))
 
 
-def _key_table(keys: DataFrame) -> DataFrame:
-    """Distinct keys with their lengths."""
-    return keys.select("key").distinct().withColumn("klen", F.length("key"))
-
-
-def _tokens(keys: DataFrame) -> DataFrame:
-    """``(key, token)`` for every character occurrence of each key."""
-    chars = F.expr("slice(split(key, ''), 1, length(key))")
-    counted = keys.select(
-        "key",
-        F.explode(F.transform(F.array_distinct(chars), lambda c: F.struct(c.alias("c"), F.size(F.filter(chars, lambda x: x == c)).alias("k")))).alias("_ck"),
-    )
-    return counted.select(
-        "key", F.explode(F.transform(F.sequence(F.lit(1), F.col("_ck.k")), lambda i: F.concat(F.col("_ck.c"), F.lit("#"), i.cast("string")))).alias("token")
-    )
-
-
-def _min_overlap(klen: Column, tau: float) -> Column:
-    """Smallest common-token count a key of length ``klen`` needs to reach ``tau`` with any partner."""
-    if tau <= 0:
-        return F.lit(1)
-    lo = tau / (200.0 - tau)
-    partner_min = F.ceil(klen * F.lit(lo) - F.lit(1e-9))
-    return F.greatest(F.ceil(F.lit(tau / 200.0) * (klen + partner_min) - F.lit(1e-9)), F.lit(1))
-
-
-def _prefixes(tokens: DataFrame, freq: DataFrame, klen: DataFrame, tau: float) -> DataFrame:
-    """Each key's rarest ``len - t + 1`` tokens under the global order."""
-    joined = tokens.join(freq, "token").join(klen, "key")
-    w = Window.partitionBy("key").orderBy("freq", "token")
-    p = F.col("klen") - _min_overlap(F.col("klen"), tau) + 1
-    return joined.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= p).select("key", "token")
-
-
-def _score_pairs(pairs: DataFrame, src: DataFrame, cand: DataFrame) -> DataFrame:
-    """Add ``lcs`` and ``ratio`` to ``(skey, ckey)`` pairs (vectorised LCS per Arrow batch)."""
-    s = src.select(F.col("key").alias("skey"), F.col("klen").alias("slen"))
-    c = cand.select(F.col("key").alias("ckey"), F.col("klen").alias("clen"))
-    p = pairs.join(s, "skey").join(c, "ckey").withColumn("lcs", lcs_vectorized(F.col("skey"), F.col("ckey")))
-    return p.select("skey", "ckey", "lcs", similarity_ratio("lcs", "slen", "clen").alias("ratio"))
-
-
-def best_key_pairs(src_keys: DataFrame, cand_keys: DataFrame, levels: Sequence[float] = LEVELS, floor: float | None = None) -> DataFrame:
+def best_key_pairs(
+    src_keys: DataFrame,
+    cand_keys: DataFrame,
+    floor: float | None = None,
+    source_block: int = SOURCE_BLOCK,
+    candidate_block: int = CANDIDATE_BLOCK,
+) -> DataFrame:
     """For each source key, every candidate key reaching its best ratio.
 
     Returns ``(skey, ckey, ratio)``. With ``floor`` set, only pairs whose
@@ -102,62 +54,32 @@ def best_key_pairs(src_keys: DataFrame, cand_keys: DataFrame, levels: Sequence[f
     left out (the accept-only path). Without it, every source gets its exact
     best, possibly 0 (then ``ckey`` is null: all candidates tie).
     """
-    src = checkpointed(_key_table(src_keys))
-    cand = checkpointed(_key_table(cand_keys))
-    levels = [lv for lv in levels if floor is None or lv >= floor]
-    if floor is not None and (not levels or levels[-1] > floor):
-        levels.append(floor)
-    tok_s = _tokens(src)
-    tok_c = checkpointed(_tokens(cand))
-    freq = checkpointed(tok_s.unionByName(tok_c).groupBy("token").agg(F.count(F.lit(1)).alias("freq")))
-    len_s = src.select("key", "klen")
-    len_c = cand.select("key", "klen")
-
-    # Identical keys: ratio 100 (or 0 for two empty keys), which nothing beats.
-    exact = src.select(F.col("key").alias("skey")).join(
-        cand.select(F.col("key").alias("ckey")), F.col("skey") == F.col("ckey")
-    ).select("skey", "ckey", F.when(F.length("skey") > 0, F.lit(100.0)).otherwise(F.lit(0.0)).alias("ratio"))
-    exact = exact.where(F.col("ratio") > 0)
-    settled = [exact]
-    open_src = checkpointed(src.join(exact.select(F.col("skey").alias("key")), "key", "left_anti"))
-    for tau in levels:
-        if open_src.isEmpty():
-            break
-        if tau > 0:
-            lo, hi = tau / (200.0 - tau), (200.0 - tau) / tau
-        else:
-            lo, hi = 0.0, math.inf
-        pre_s = _prefixes(_tokens(open_src), freq, open_src.select("key", "klen"), tau)
-        pre_c = _prefixes(tok_c, freq, len_c, tau)
-        pairs = (
-            pre_s.withColumnRenamed("key", "skey")
-            .join(pre_c.withColumnRenamed("key", "ckey"), "token")
-            .select("skey", "ckey")
-            .distinct()
-        )
-        pairs = pairs.join(open_src.select(F.col("key").alias("skey"), F.col("klen").alias("_sl")), "skey").join(
-            len_c.select(F.col("key").alias("ckey"), F.col("klen").alias("_cl")), "ckey"
-        )
-        band = (F.col("_cl") >= F.col("_sl") * F.lit(lo) - F.lit(1e-9))
-        if hi != math.inf:
-            band = band & (F.col("_cl") <= F.col("_sl") * F.lit(hi) + F.lit(1e-9))
-        pairs = pairs.where(band & (F.col("_cl") > 0) & (F.col("_sl") > 0)).select("skey", "ckey")
-        scored = _score_pairs(pairs, open_src, cand).where(F.col("ratio") > 0)
-        best = scored.groupBy("skey").agg(F.max("ratio").alias("_best"))
-        if tau > 0:
-            best = best.where(F.col("_best") >= F.lit(tau) - F.lit(1e-9))
-        top = scored.join(best, "skey").where(F.col("ratio") == F.col("_best")).select("skey", "ckey", "ratio")
-        top = checkpointed(top)
-        settled.append(top)
-        # ``top`` and the rest of the sources are materialised, so each level's
-        # plan starts from stored rows instead of re-deriving earlier levels.
-        open_src = checkpointed(open_src.join(top.select(F.col("skey").alias("key")), "key", "left_anti"))
-    out = settled[0]
-    for s in settled[1:]:
-        out = out.unionByName(s)
+    src = checkpointed(src_keys.select("key").distinct())
+    cand = checkpointed(cand_keys.select("key").where("key != ''").distinct())
+    # Identical keys have ratio 100, which nothing beats.
+    exact = src.join(cand, "key").select(F.col("key").alias("skey"), F.col("key").alias("ckey"), F.lit(100.0).alias("ratio"))
+    open_src = checkpointed(src.join(cand, "key", "left_anti"))
+
+    rows = -(-open_src.count() // source_block) or 1
+    columns = -(-cand.count() // candidate_block) or 1
+    row, column = F.pmod(F.xxhash64("key"), F.lit(rows)), F.pmod(F.xxhash64("key"), F.lit(columns))
+    asking = open_src.where("key != ''").select("key", F.explode(F.sequence(F.lit(0), F.lit(columns - 1))).alias("_column"), row.alias("_row"))
+    asked = cand.select("key", F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("_row"), column.alias("_column"))
+    cell = (F.col("_row") * F.lit(columns) + F.col("_column")).alias("cell")
+
+    def compare(sources: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        found = closest_keys(sources["key"].tolist(), candidates["key"].tolist(), floor or 0.0)
+        return pd.DataFrame(found, columns=["skey", "ckey", "ratio"])
+
+    # A fixed number of partitions: few bytes meet in a group, but much work.
+    left, right = (side.select("key", cell).repartition(rows * columns, "cell").groupBy("cell") for side in (asking, asked))
+    near = left.cogroup(right).applyInPandas(compare, "skey string, ckey string, ratio double")
+    best = near.withColumn("_best", F.max("ratio").over(Window.partitionBy("skey"))).where("ratio = _best").drop("_best")
+    out = exact.unionByName(best)
     if floor is None:
-        zero = open_src.select(F.col("key").alias("skey"), F.lit(None).cast("string").alias("ckey"), F.lit(0.0).alias("ratio"))
-        out = out.unionByName(zero)
+        out = checkpointed(out)
+        rest = src.join(out.select(F.col("skey").alias("key")), "key", "left_anti")
+        out = out.unionByName(rest.select(F.col("key").alias("skey"), F.lit(None).cast("string").alias("ckey"), F.lit(0.0).alias("ratio")))
     return out
 
 
@@ -180,8 +102,9 @@ def best_matches(
     in tie-break order is returned; with ``floor`` set such sources are left
     out. An empty candidate table gives null candidates.
     """
-    src = with_keys(sources.select(source_col).distinct(), source_col)
-    cand = with_keys(candidates.select(*candidate_cols).distinct(), candidate_name)
+    # Stored, so that names are found and keyed once, and not again for each use or each row that repeats them.
+    src = checkpointed(with_keys(sources.select(source_col).distinct(), source_col))
+    cand = checkpointed(with_keys(candidates.select(*candidate_cols).distinct(), candidate_name))
     pairs = best_key_pairs(src.select("key"), cand.select("key"), floor=floor)
     tb = F.struct(*[F.col(c) for c in tiebreak])
     matched = (

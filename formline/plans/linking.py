@@ -70,7 +70,7 @@ def player_map(league: DataFrame, logs: DataFrame, overrides: DataFrame, season:
     pruned join answers exactly; rejected names are reported by
     :func:`unmatched_report`.
     """
-    r = roster(logs, season)
+    r = checkpointed(roster(logs, season))
     src = source_names(league)
     manual = manual_overrides(src, overrides)
     rest = src.join(manual.select("source_name"), "source_name", "left_anti")
@@ -94,7 +94,7 @@ def unmatched_report(
     ``crosswalk`` is the already computed :func:`player_map` (for example read
     back from where it was written); without it the map is derived again.
     """
-    r = roster(logs, season)
+    r = checkpointed(roster(logs, season))
     src = source_names(league)
     if crosswalk is None:
         crosswalk = player_map(league, logs, overrides, season)
@@ -115,7 +115,7 @@ def player_map_with_report(
     best candidate, to the report. When both are wanted this is less work than
     the pruned crosswalk followed by a search for the names it left out.
     """
-    r = roster(logs, season)
+    r = checkpointed(roster(logs, season))
     src = source_names(league)
     manual = manual_overrides(src, overrides)
     linked_manual = resolve_ids(manual, r)

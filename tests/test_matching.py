@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from formline.operators.matching import ACCEPT_RATIO, best_matches
+from formline.operators.matching import ACCEPT_RATIO, best_key_pairs, best_matches
 
 from test_text import lcs_textbook
 
@@ -84,3 +84,18 @@ def test_pruned_equals_all_pairs(spark):
 def test_accept_only_path_equals_all_pairs(spark):
     sources, roster = _names(3)
     assert _pruned(spark, sources, roster, floor=ACCEPT_RATIO) == _brute(sources, roster, floor=ACCEPT_RATIO)
+
+
+def test_best_pairs_over_many_blocks_equal_all_pairs(spark):
+    # Made-up keys of the same few letters, so that every source shares characters with every candidate.
+    rnd = random.Random(5)
+    keys = ["".join(rnd.choice("abcde ") for _ in range(rnd.randint(3, 70))).strip() or "a" for _ in range(260)]
+    sources, candidates = keys[:60], keys[60:]
+    src, cand = (spark.createDataFrame([(key,) for key in side], "key string") for side in (sources, candidates))
+    pairs = best_key_pairs(src, cand, source_block=25, candidate_block=40)
+    got = {(row["skey"], row["ckey"]) for row in pairs.collect()}
+    want = set()
+    for source in sources:
+        ratios = {key: 200.0 * lcs_textbook(source, key) / (len(source) + len(key)) for key in candidates}
+        want |= {(source, key) for key, ratio in ratios.items() if ratio == max(ratios.values())}
+    assert got == want
