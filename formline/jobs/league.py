@@ -151,7 +151,9 @@ def resolve_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fuzzy_best_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most similar name among all first-league names for each source name (ties: name)."""
     logs = tables.game_logs(spark, tables_dir)
-    roster = logs.where(F.col("player_name").isNotNull()).select(trim("player_name").alias("best_name")).distinct()
+    # Stored before trimming, which would otherwise be done for every game.
+    names = checkpointed(logs.where(F.col("player_name").isNotNull()).select("player_name").distinct())
+    roster = names.select(trim("player_name").alias("best_name")).distinct()
     src = linking.source_names(tables.league_stats(spark, tables_dir))
     best = best_matches(src, roster, "source_name", ["best_name"], ["best_name"], "best_name")
     return best.select("source_name", "best_name", "similarity", "match_score")
