@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from formline.jobs import common
+from formline.jobs import common, features
 from formline.plans.golden import player_features, score_games
 
 
@@ -28,3 +28,19 @@ def test_player_windows_share_one_player_shuffle(spark, data_root):
     assert "EvalPython" not in plan and "SinglePartition" not in plan
     # One exchange for landing's de-duplication, one for the player windows.
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def _below_first_shuffle(df) -> str:
+    """The steps that run before the last-listed shuffle of the plan, down to the scan."""
+    return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+
+
+def test_landing_sorts_only_after_its_shuffle(spark, data_root):
+    plan = _below_first_shuffle(common.landed(spark, os.path.join(data_root, "sf0.001")))
+    assert "Scan" in plan and "Sort" not in plan
+
+
+def test_rulebooks_multiply_rows_only_after_the_player_shuffle(spark, data_root):
+    every = features.golden_table_all_rulebooks(spark, os.path.join(data_root, "sf0.001"))
+    plan = every._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Generate" not in plan[plan.index("Exchange"):]
