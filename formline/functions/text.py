@@ -11,10 +11,8 @@ one-bits, each character ``c`` of ``b`` applies ``U = V & M[c]`` and
 points; pairs where both keys are longer use the classic dynamic programme.
 
 Two forms are provided: :func:`lcs_bitparallel`, a JVM expression for a few
-pairs per row, and :func:`lcs_vectorized`, a pandas UDF running the same
-recurrence with numpy across a whole Arrow batch of pairs at once, which the
-similarity join uses because Spark evaluates lambda functions without code
-generation.
+pairs per row, and :func:`lcs_lengths`, the same recurrence with numpy across
+many pairs at once.
 """
 
 from __future__ import annotations
@@ -154,12 +152,6 @@ def lcs_lengths(a: list[str], b: list[str]) -> np.ndarray:
     return out
 
 
-@F.pandas_udf(T.IntegerType())
-def lcs_vectorized(a: pd.Series, b: pd.Series) -> pd.Series:
-    """LCS length of each pair, bit-parallel and vectorised over an Arrow batch."""
-    return pd.Series(lcs_lengths(a.tolist(), b.tolist()), dtype="int32")
-
-
 def similarity_ratio(lcs: str | Column, len_a: str | Column, len_b: str | Column) -> Column:
     """``200 * LCS / (len_a + len_b)``; 0 when both keys are empty."""
     total = _col(len_a) + _col(len_b)
