@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from formline.operators.sequence import PriorSpec, add_prior_features
 from formline.plans.golden import FEATURES
 from formline.plans.models import LABEL, GbtParams, gbt_pipeline, model_split
-from formline.session import checkpointed
+from formline.session import stored
 
 #: Naive predictor column to the name of its error.
 NAIVE = {"last_game": "last_game_mae", "fpts_3g_avg": "rolling_3_mae", "fpts_season_avg": "season_avg_mae"}
@@ -48,7 +48,7 @@ def season_walk_forward(golden: DataFrame, params: GbtParams, features: Sequence
     earlier game. Errors are null for a season without such games, and the model's
     also if no earlier game was scored.
     """
-    rows = checkpointed(with_last_game(golden))
+    rows = stored(with_last_game(golden), "rated_games")
     seasons = sorted(row[0] for row in rows.select("season").distinct().collect())
 
     def fold(season: int) -> tuple:
