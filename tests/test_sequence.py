@@ -8,7 +8,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from formline import session
 from formline.jobs import common
+from formline.operators.dedup import latest_fetch
 from formline.operators.sequence import PriorSpec, add_prior_features
 from formline.plans.golden import golden_table
 
@@ -84,3 +86,13 @@ def test_chunked_golden_equals_window_golden_on_stored_tables(spark, data_root):
         window = golden_table(landed, weights, strategy="window")
         chunked = golden_table(landed, weights, strategy="chunked")
         assert rows_of_spark(chunked) == rows_of_spark(window)
+
+
+def test_more_rows_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 50)
+    games = spark.range(2000).selectExpr("id % 200 AS player_id", "id AS game_id", "id AS pts", "timestamp_ntz '2024-01-01' AS scraped_at")
+    landed = latest_fetch(games)
+    assert landed.count() == 2000 and landed.rdd.getNumPartitions() == 40
+    featured = add_prior_features(landed, PriorSpec(order=("game_id",), value="pts", time=None, season=None, count_col="games"))
+    assert featured.rdd.getNumPartitions() == 40
+    assert {r["games"] for r in featured.collect()} == {10}
