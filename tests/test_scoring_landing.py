@@ -85,3 +85,9 @@ def test_merge_follows_a_game_to_another_season_and_survives_a_repeat(spark):
         upsert_landed(path, late)
         got = sorted(tuple(r) for r in read_landed(spark, path, ["season_id", "game_id", "pts"]).collect())
         assert got == [(2022, 1, 7), (2022, 2, 6)]
+
+
+def test_landing_keeps_the_tasks_of_its_rows(spark, tmp_path):
+    rows = spark.range(0, 300, 1, 3).selectExpr("2021 AS season_id", "id AS player_id", "id AS game_id")
+    land_seasons(rows, str(tmp_path / "landed"))
+    assert len(list((tmp_path / "landed" / "season_id=2021").glob("part-*"))) == 3
